@@ -39,7 +39,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x) if not isinstance(x, float) else f"{x:.6g}") for x in row)
+    return tuple((x is None, "" if x is None else repr(round(x, 4)) if isinstance(x, float) else str(x))
+                 for x in row)
 
 
 def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-6) -> str | None:

@@ -455,11 +455,9 @@ def sale_rate_asof(fact_sales: DataFrame, rates: DataFrame, broadcast_max_days:
     marked = spine.join(quotes.select(F.col("date").alias("day"), F.col("date").alias("quote_date"),
                                       "usd_to_brl"), "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = marked.select("day",
-                           F.last("quote_date", ignorenulls=True).over(w).alias("quote_date"),
-                           F.last(F.struct("quote_date", "usd_to_brl"), ignorenulls=True).over(w)
-                           .alias("_q"))
-    filled = filled.select(F.col("day").alias("sale_date"), "quote_date",
+    quote = F.when(F.col("quote_date").isNotNull(), F.struct("quote_date", "usd_to_brl"))
+    filled = marked.select("day", F.last(quote, ignorenulls=True).over(w).alias("_q"))
+    filled = filled.select(F.col("day").alias("sale_date"), F.col("_q.quote_date").alias("quote_date"),
                            F.col("_q.usd_to_brl").alias("usd_to_brl"))
     days = filled.limit(broadcast_max_days + 1).count()
     lookup = F.broadcast(filled) if days <= broadcast_max_days else filled
