@@ -15,6 +15,8 @@ from tidewater.plans import models, publish, quality, reports, silver
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import warehouse_root
 from tidewater.sources.store import TableStore
+from tidewater.streaming import sales_streams
+from tidewater.streaming.merge import SalesMergeTable
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -393,3 +395,39 @@ def similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     sim = models.product_similarity(models.customer_product_interactions(wh.fact_sales, wh.dim_product))
     return models.similar_products(sim, wh.dim_product)
+
+
+# -------------------------------------------------------------- incremental
+
+def _state_root(spark: SparkSession, kind: str, source_dir: str) -> str:
+    return f"{warehouse_root(spark)}/{kind}/{sales_streams.source_key(source_dir)}"
+
+
+def incremental_sales_upsert(spark: SparkSession, source_dir: str, period: str = "year") -> DataFrame:
+    """Merge the sales lines into the gold sales table in ingestion batches; resumes where it stopped.
+
+    Replaying a whole history is a backfill, so the batches are a year of
+    ingestion each; a scheduled run merges the lines that arrived since the
+    last one in a single batch.
+    """
+    table = SalesMergeTable(spark, _state_root(spark, "incremental/fact_sales", source_dir) + "/table")
+    sales_streams.upsert_in_batches(table, _wh(spark, source_dir).sales_raw, period)
+    return sales_streams.fact_sales_view(table)
+
+
+def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sales lines into the silver sales table; a rerun picks up only new files."""
+    root = _state_root(spark, "streams/silver_sales", source_dir)
+    table = SalesMergeTable(spark, root + "/table")
+    stream = sales_streams.read_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_raw.parquet")
+    sales_streams.stream_into_table(table, stream, root + "/checkpoint")
+    return sales_streams.silver_sales_view(table)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sales lines and keep sale count and revenue per sale date."""
+    root = _state_root(spark, "streams/daily_revenue", source_dir)
+    table = SalesMergeTable(spark, root + "/table")
+    stream = sales_streams.read_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_raw.parquet")
+    sales_streams.stream_daily_revenue(table, stream, root + "/checkpoint")
+    return sales_streams.daily_revenue_view(table)

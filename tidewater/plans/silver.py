@@ -50,18 +50,29 @@ def typed_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_delivery(typed: DataFrame) -> DataFrame:
-    """One row per sale id: the latest ``ingested_at`` wins.
+# Columns of a typed sales line: the typed values and the raw text beside them.
+TYPED_SALES_COLUMNS: tuple[str, ...] = SILVER_SALES_COLUMNS + tuple(f"raw_{c}" for c in SALES_TEXT_COLUMNS)
+
+
+def latest_lines(typed: DataFrame) -> DataFrame:
+    """One typed line per sale id, raw text kept: the latest ``ingested_at`` wins.
 
     Ties on ``ingested_at`` between differing lines go to the line whose raw
     text fields, in column order, are greatest in binary order (NULL lowest).
+    The rule is a maximum, so it can be applied again to any union of its
+    results (an incremental merge) and gives the same answer.
     """
-    order = [F.col("ingested_at")] + [F.col(f"raw_{c}") for c in SALES_TEXT_COLUMNS]
-    payload = [F.col(c) for c in SILVER_SALES_COLUMNS if c not in ("id", "ingested_at")]
+    order = ["ingested_at"] + [f"raw_{c}" for c in SALES_TEXT_COLUMNS]
+    payload = [c for c in SILVER_SALES_COLUMNS if c not in ("id", "ingested_at")]
     best = (typed.filter(F.col("id").isNotNull())
             .groupBy("id")
             .agg(F.max(F.struct(*order, *payload)).alias("best")))
-    return best.select("id", *[F.col(f"best.{c}").alias(c) for c in SILVER_SALES_COLUMNS if c != "id"])
+    return best.select("id", *[F.col(f"best.{c}").alias(c) for c in TYPED_SALES_COLUMNS if c != "id"])
+
+
+def latest_delivery(typed: DataFrame) -> DataFrame:
+    """One row per sale id in the silver columns; see :func:`latest_lines`."""
+    return latest_lines(typed).select(*SILVER_SALES_COLUMNS)
 
 
 def silver_sales(sales_raw: DataFrame) -> DataFrame:
