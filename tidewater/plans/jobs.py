@@ -368,16 +368,16 @@ def daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.demand_forecast(models.daily_demand(_wh(spark, source_dir).fact_sales))
+    return models.demand_forecast_from_sales(_wh(spark, source_dir).fact_sales)
 
 
 def forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
-    fc = models.demand_forecast(models.daily_demand(_wh(spark, source_dir).fact_sales))
+    fc = models.demand_forecast_from_sales(_wh(spark, source_dir).fact_sales)
     return models.demand_forecast_error(fc)
 
 
 def forecast_first_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    fc = models.demand_forecast(models.daily_demand(_wh(spark, source_dir).fact_sales))
+    fc = models.demand_forecast_from_sales(_wh(spark, source_dir).fact_sales)
     return models.forecast_first_week(fc)
 
 
