@@ -108,19 +108,42 @@ def export_gold_csv(wh: Warehouse, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint")
 
 
+# Stand-ins for a quoted empty field when reading a CSV back; the first one
+# that no input value equals is used, so the empty string and NULL both survive.
+_EMPTY_MARKERS = ("\u0001empty\u0001", "\u0002empty\u0002", "\u0001\u0002empty\u0002\u0001")
+
+
+def _free_marker(df: DataFrame, columns: list[str]) -> str:
+    """The first marker that equals no value of the text ``columns`` (one pass over ``df``)."""
+    hits = df.agg(*[F.max(F.coalesce(F.array_contains(
+        F.array(*[F.col(c) for c in columns]), F.lit(m)), F.lit(False))).alias(f"m{i}")
+        for i, m in enumerate(_EMPTY_MARKERS)]).first()
+    for i, m in enumerate(_EMPTY_MARKERS):
+        if not hits[f"m{i}"]:
+            return m
+    raise ValueError("every empty-string marker occurs in the data")
+
+
 def crm_json_to_csv(spark: SparkSession, crm_customers: DataFrame, folder: str) -> DataFrame:
     """Convert the CRM export to a CSV folder with a header and read it back.
 
-    NULL is written as an empty field and the empty string as ``""``, so
-    both survive the round trip; values with commas, quotes or line breaks
-    are quoted.  Returns the rows read back with the CRM schema.
+    NULL is written as an empty field and the empty string as ``""``; the
+    folder is read back with a marker for quoted empty fields that no input
+    value equals, so both survive the round trip.  Values with commas,
+    quotes or line breaks are quoted and surrounding spaces kept.  Returns
+    the rows read back with the CRM schema.
     """
+    records = crm_customers.select("full_name", "location", "code", "email")
+    text = ["full_name", "location", "email"]
+    marker = _free_marker(records, text)
     path = f"{folder.rstrip('/')}/crm-{new_run_id()}"
-    write_csv(crm_customers.select("full_name", "location", "code", "email"), path)
+    write_csv(records, path)
     back = (spark.read.schema(CRM_CSV_SCHEMA).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("nullValue", "").option("emptyValue", "")
+            .option("escape", '"').option("nullValue", "").option("emptyValue", marker)
             .option("mode", "FAILFAST").csv(path))
-    n_in, n_out = crm_customers.count(), back.count()
+    back = back.select(*[F.when(F.col(c) == F.lit(marker), F.lit("")).otherwise(F.col(c)).alias(c)
+                         if c in text else F.col(c) for c in back.columns])
+    n_in, n_out = records.count(), back.count()
     if n_in != n_out:
         raise ValueError(f"CSV round trip lost rows: wrote {n_in}, read {n_out}")
     return back

@@ -81,10 +81,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header; fields with commas or quotes are quoted.
 
     Dates are written as ``yyyy-MM-dd``, NULL as an empty field, and the
-    empty string as ``""`` so that the two read back differently.
+    empty string as ``""`` so that the two read back differently.  Spaces
+    around values are kept (Spark's CSV writer trims them by default).
     """
     (df.write.mode("errorifexists")
      .option("header", "true").option("escape", '"').option("quote", '"')
      .option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
      .option("emptyValue", '""').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
