@@ -15,6 +15,7 @@ from tidewater.plans import bronze as bronze_layer
 from tidewater.plans import gold as gold_layer
 from tidewater.plans import silver as silver_layer
 from tidewater.plans.warehouse import Warehouse
+from tidewater.session import shared_folder
 from tidewater.sources.files import write_csv
 from tidewater.sources.store import TableStore, new_run_id
 
@@ -96,12 +97,15 @@ def export_gold_csv(wh: Warehouse, folder: str) -> DataFrame:
     ``(table_name, rows_written, rows_read)``.
     """
     spark = wh.spark
+    shared_folder(spark)
     run_folder = f"{folder.rstrip('/')}/export-{new_run_id()}"
     rows = []
     for name, df in wh.gold_tables().items():
         path = f"{run_folder}/{name}"
-        write_csv(df, path)
-        n_written = df.count()
+        # computed once into the shared checkpoint folder, then written and counted from there
+        table = df.checkpoint(eager=True)
+        write_csv(table, path)
+        n_written = table.count()
         n_read = (spark.read.option("header", "true").option("multiLine", "true")
                   .option("escape", '"').csv(path).count())
         rows.append((name, n_written, n_read))

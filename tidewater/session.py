@@ -39,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set - a local session, as in tests - a
+    directory), and registered as the context's checkpoint directory if it
+    is not yet.  Only when neither is set - a local session, as in tests - a
     fresh folder is created and registered as the checkpoint directory.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -48,6 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
         folder = spark.sparkContext.getCheckpointDir()
+    if not spark.sparkContext.getCheckpointDir():
+        # the setting was given after the context started: make DataFrame.checkpoint use it too
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
