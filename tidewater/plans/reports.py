@@ -441,27 +441,30 @@ def sales_per_product_histogram(fact_sales: DataFrame, bins: int = 30) -> DataFr
 def sale_rate_asof(fact_sales: DataFrame, rates: DataFrame, broadcast_max_days: int = 1_000_000) -> DataFrame:
     """Each dated sale with the last quote on or before its date, however far back.
 
-    The quotes are forward-filled over a day spine from the first quote to
-    the last sale or quote, which turns the inequality lookup into an
-    equi-join on the day.  The spine has one row per day of that span; it is
-    broadcast after its size is checked, and joined by a shuffle otherwise.
+    The quotes are forward-filled over a day spine from the first to the
+    last quote, which turns the inequality lookup into an equi-join on the
+    day; a sale after the last quote takes the last quote.  The spine has
+    one row per day of the quote feed's span, so its size is checked on the
+    feed alone before it is broadcast (joined by a shuffle otherwise).
     """
     spark = fact_sales.sparkSession
     dated = fact_sales.filter(F.col("sale_date").isNotNull()).select("id", "sale_date")
     quotes = rates.filter(F.col("date").isNotNull()).select("date", "usd_to_brl")
     first = quotes.agg(F.min("date")).scalar()
-    last = F.greatest(quotes.agg(F.max("date")).scalar(), dated.agg(F.max("sale_date")).scalar())
-    spine = spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("day"))
+    latest = quotes.agg(F.max_by(F.struct(F.col("date").alias("quote_date"), "usd_to_brl"), "date")).scalar()
+    spine = spark.range(1).select(
+        F.explode(F.sequence(first, latest.getField("quote_date"), F.expr("INTERVAL 1 DAY"))).alias("day"))
     marked = spine.join(quotes.select(F.col("date").alias("day"), F.col("date").alias("quote_date"),
                                       "usd_to_brl"), "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quote = F.when(F.col("quote_date").isNotNull(), F.struct("quote_date", "usd_to_brl"))
-    filled = marked.select("day", F.last(quote, ignorenulls=True).over(w).alias("_q"))
-    filled = filled.select(F.col("day").alias("sale_date"), F.col("_q.quote_date").alias("quote_date"),
-                           F.col("_q.usd_to_brl").alias("usd_to_brl"))
+    filled = marked.select(F.col("day").alias("sale_date"), F.last(quote, ignorenulls=True).over(w).alias("_q"))
     days = filled.limit(broadcast_max_days + 1).count()
     lookup = F.broadcast(filled) if days <= broadcast_max_days else filled
-    return dated.join(lookup, "sale_date", "left").select("id", "sale_date", "quote_date", "usd_to_brl")
+    joined = dated.join(lookup, "sale_date", "left")
+    q = F.when(F.col("sale_date") > latest.getField("quote_date"), latest).otherwise(F.col("_q"))
+    return joined.select("id", "sale_date", q.getField("quote_date").alias("quote_date"),
+                         q.getField("usd_to_brl").alias("usd_to_brl"))
 
 
 def repeatable_sample(fact_sales: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
