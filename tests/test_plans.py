@@ -18,7 +18,7 @@ from tidewater.plans import jobs
 
 ANALYTIC_JOBS = [
     "transaction_profit", "product_gross_loss", "product_net_profit", "top_loss_products",
-    "loss_incidence", "uncosted_sales", "sale_rate_asof", "monthly_kpis", "customer_metrics",
+    "loss_incidence", "uncosted_sales", "sale_rate_asof", "monthly_kpis", "kpi_summary", "customer_metrics",
     "loyal_customers", "loyal_category_mix", "customer_profitability", "profit_contribution",
     "customer_activity", "customer_sales_ranking", "product_sale_counts", "sales_by_state",
     "top_reference_cities", "daily_summary", "yearly_summary", "weekday_average", "weekday_bias",

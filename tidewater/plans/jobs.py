@@ -246,6 +246,11 @@ def sale_rate_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sale_rate_asof(wh.fact_sales, wh.silver_exchange_rate)
 
 
+def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reports.kpi_summary(wh.txn, wh.dim_product, wh.dim_customer)
+
+
 def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.monthly_kpis(wh.txn, wh.dim_product)

@@ -392,6 +392,63 @@ def monthly_kpis(txn: DataFrame, dim_product: DataFrame) -> DataFrame:
                       .cast("double").alias("margin"))
 
 
+# The groupings of :func:`kpi_summary`, by level name: the dashboard's overall
+# figures, its period, category and state slicers, and year by category.
+KPI_LEVELS: dict[str, tuple[str, ...]] = {
+    "total": (),
+    "year": ("year",),
+    "quarter": ("year", "quarter"),
+    "category": ("category",),
+    "state": ("state",),
+    "year_category": ("year", "category"),
+}
+_KPI_DIMS = ("year", "quarter", "category", "state")
+
+
+def kpi_summary(txn: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
+                levels: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Sales, revenue, cost, profit and margin overall and per grouping, in one pass.
+
+    Over costed sales with a sale date.  Category comes from the product
+    dimension and state from the customer dimension (NULL when unknown).
+    Sales are first summed per (year, quarter, product, customer), which
+    combines a hot product or customer map-side, then labelled with their
+    category and state and reduced to (year, quarter, category, state);
+    the groupings are ``GROUPING SETS`` over that small table, so every
+    level comes from the same single shuffle of the sales.  ``level`` names
+    the grouping; dimensions outside it are NULL.
+    """
+    levels = levels or KPI_LEVELS
+    dated = txn.filter(F.col("sale_date").isNotNull())
+    per = dated.groupBy(F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter"),
+                        "product_id", "client_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_rev"), F.sum("profit").alias("_prof"))
+    states = (dim_customer.filter(F.col("id").isNotNull())
+              .groupBy(F.col("id").alias("client_id")).agg(F.min("state").alias("state")))
+    labelled = (per.join(product_categories(dim_product), "product_id", "left")
+                .join(states, "client_id", "left"))
+    cells = labelled.groupBy(*_KPI_DIMS).agg(
+        F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev"), F.sum("_prof").alias("_prof"))
+    sets = [[F.col(c) for c in dims] for dims in levels.values()]
+    grouped = cells.groupingSets(sets, *_KPI_DIMS).agg(
+        F.grouping_id(*_KPI_DIMS).alias("_gid"),
+        F.sum("_n").cast("bigint").alias("sales"),
+        F.sum("_rev").cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(F.sum("_prof"), F.lit(0)).cast("decimal(28,2)").alias("profit"))
+    # grouping_id sets bit (n - 1 - i) when the i-th dimension is not grouped
+    width = len(_KPI_DIMS)
+    label = None
+    for name, dims in levels.items():
+        gid = sum(1 << (width - 1 - i) for i, d in enumerate(_KPI_DIMS) if d not in dims)
+        label = (F.when(F.col("_gid") == gid, F.lit(name)) if label is None
+                 else label.when(F.col("_gid") == gid, F.lit(name)))
+    return grouped.select(
+        label.alias("level"), F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
+        "category", "state", "sales", "revenue",
+        (F.col("revenue") - F.col("profit")).cast("decimal(29,2)").alias("cost"), "profit",
+        _decimal_ratio(F.col("profit"), F.col("revenue"), "decimal(28,2)").cast("double").alias("margin"))
+
+
 # ------------------------------------------------------------------ catalogue
 
 def category_price_stats(dim_product: DataFrame) -> DataFrame:
