@@ -18,9 +18,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans.silver import silver_sales
+from tidewater.plans.silver import sales_quarantine, silver_sales
 from tidewater.streaming import (
     SalesMergeTable,
+    daily_revenue_table,
     daily_revenue_view,
     fact_sales_view,
     read_sales_stream,
@@ -195,3 +196,32 @@ def test_stream_over_a_single_file(spark):
     table = SalesMergeTable(spark, f"{root}/table")
     stream_into_table(table, read_sales_stream(spark, f"{root}/in/part-000.parquet"), f"{root}/checkpoint")
     assert rows_of(silver_sales_view(table), SILVER_COLS) == expected_silver(spark)
+
+
+def test_snapshots_keep_results_and_restarts_exact(spark):
+    root = fresh_root()
+    table = SalesMergeTable(spark, root, ids_per_bucket=2, snapshot_every=2)
+    early = lines_df(spark).filter(F.col("ingested_at") < F.lit(at(40)))
+    upsert_in_batches(table, early, period="day")
+    assert os.listdir(f"{root}/_snapshots")
+    # a new handle on the same folder starts from the newest snapshot
+    again = SalesMergeTable(spark, root, ids_per_bucket=2, snapshot_every=2)
+    assert again.progress() == table.progress()
+    upsert_in_batches(again, lines_df(spark), period="day")
+    assert rows_of(silver_sales_view(again), SILVER_COLS) == expected_silver(spark)
+    reasons = sorted((r["id"] or "", r["reason"]) for r in again.quarantine().collect())
+    assert reasons == sorted((r["id"] or "", r["reason"]) for r in sales_quarantine(lines_df(spark)).collect())
+    assert not again.merge(lines_df(spark), 0)
+
+
+def test_daily_revenue_snapshots_fold_changes_per_date(spark):
+    root = fresh_root()
+    landing = f"{root}/landing"
+    drop_files(landing, LINES, files=5)
+    table = daily_revenue_table(spark, f"{root}/table", snapshot_every=1, ids_per_bucket=2)
+    stream_daily_revenue(table, read_sales_stream(spark, landing, max_files_per_trigger=1), f"{root}/checkpoint")
+    assert rows_of(daily_revenue_view(table), ["sale_date", "sales", "revenue"]) == expected_daily(spark)
+    state = table._state()
+    assert state.snapshot is not None and state.snapshot["version"] == state.last_version
+    folded = table.side_output("daily_changes", "sale_date date, sales bigint, revenue decimal(20,2), priced bigint")
+    assert folded.count() == folded.select("sale_date").distinct().count()

@@ -432,7 +432,7 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the sales lines and keep sale count and revenue per sale date."""
     root = _state_root(spark, "streams/daily_revenue", source_dir)
-    table = SalesMergeTable(spark, root + "/table")
+    table = sales_streams.daily_revenue_table(spark, root + "/table")
     stream = sales_streams.read_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_raw.parquet")
     sales_streams.stream_daily_revenue(table, stream, root + "/checkpoint")
     return sales_streams.daily_revenue_view(table)

@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 from tidewater.plans.silver import SILVER_SALES_COLUMNS
 from tidewater.streaming.merge import (
     DAILY_CHANGES_SCHEMA,
+    DEFAULT_SNAPSHOT_EVERY,
     SalesMergeTable,
     daily_revenue,
     daily_revenue_changes,
+    fold_daily_changes,
     is_directory,
 )
 
@@ -128,6 +130,13 @@ def stream_daily_revenue(table: SalesMergeTable, stream: DataFrame, checkpoint:
                              available_now)
 
 
+def daily_revenue_table(spark: SparkSession, root: str, snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+                        **options) -> SalesMergeTable:
+    """A merge table whose snapshots sum the stored daily changes per date."""
+    return SalesMergeTable(spark, root, snapshot_every=snapshot_every,
+                           folds={DAILY_CHANGES: fold_daily_changes}, **options)
+
+
 def daily_revenue_view(table: SalesMergeTable) -> DataFrame:
     """Sale count and revenue per sale date, as of the last committed batch."""
     return daily_revenue(table.side_output(DAILY_CHANGES, DAILY_CHANGES_SCHEMA))
