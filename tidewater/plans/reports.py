@@ -44,14 +44,16 @@ def product_categories(dim_product: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ product profit
 
 def product_gross_loss(txn: DataFrame) -> DataFrame:
-    """Per product: revenue, money lost on losing sales, loss as % of revenue."""
+    """Per product: revenue, money lost on losing sales, loss as % of revenue, largest loss first."""
     agg = txn.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum("total_amount").alias("revenue"),
         F.coalesce(F.sum(F.when(F.col("profit") < 0, -F.col("profit"))),
                    F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("gross_loss"))
     pct = F.round(_decimal_ratio(F.col("gross_loss"), F.col("revenue")), 4) * 100
-    return agg.select("product_id", "revenue", "gross_loss",
-                      F.when(F.col("revenue") != 0, pct).cast("double").alias("gross_loss_pct"))
+    out = agg.select("product_id", "revenue", "gross_loss",
+                     F.when(F.col("revenue") != 0, pct).cast("double").alias("gross_loss_pct"))
+    # largest loss first: a range-partitioned sort of the per-product rows
+    return out.orderBy(F.col("gross_loss").desc(), F.col("product_id").asc())
 
 
 def product_net_profit(txn: DataFrame) -> DataFrame:
