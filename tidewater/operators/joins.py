@@ -105,3 +105,52 @@ def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key:
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame, on: str) -> DataFrame:
     """Keep the rows whose key is in ``cohort`` (a semi join)."""
     return df.join(cohort.select(on).distinct(), on=on, how="left_semi")
+
+
+def _attach(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], how: str) -> DataFrame:
+    out = fact
+    for i, (dim, fact_key, dim_key) in enumerate(dims):
+        renamed = dim.withColumnRenamed(dim_key, f"_dk{i}")
+        out = out.join(renamed, out[fact_key] == renamed[f"_dk{i}"], how).drop(f"_dk{i}")
+    return out
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Inner equi-join of a fact to each ``(dimension, fact key, dimension key)``; orphans drop out.
+
+    Dimension columns other than the key must not clash with the fact's;
+    select or alias them first.  Spark picks the join per size at run time,
+    and splits a key that dominates the fact (adaptive skew-join handling).
+    """
+    return _attach(fact, dims, "inner")
+
+
+def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Left equi-join of a fact to each ``(dimension, fact key, dimension key)``; orphans are kept."""
+    return _attach(fact, dims, "left")
+
+
+def join_daily_rate(df: DataFrame, rates: DataFrame, date_col: str, rate_date: str = "date",
+                    rate_col: str = "usd_to_brl") -> DataFrame:
+    """The rate of exactly ``date_col``'s day, NULL when there is none.
+
+    ``rates`` holds at most one row per calendar day, so its size is bounded
+    by the calendar and it is broadcast.
+    """
+    r = rates.select(F.col(rate_date).alias("_rate_day"), F.col(rate_col).alias(rate_col))
+    return df.join(F.broadcast(r), df[date_col] == r["_rate_day"], "left").drop("_rate_day")
+
+
+def lookup_normalized(df: DataFrame, mapping: DataFrame, col: str, key: Column, label_col: str,
+                      out_col: str, default: str = "Unknown") -> DataFrame:
+    """Left lookup of ``df[col]`` in ``mapping`` by a normalised key, one label per key.
+
+    ``key`` normalises a ``mapping`` value the same way ``df[col]`` is
+    already normalised (for example lower-cased, spaces removed).  Several
+    mapping rows on one key are reduced to their greatest label first, so
+    the lookup never duplicates a row; a miss is ``default``.
+    """
+    labels = (mapping.select(key.alias("_key"), F.col(label_col).alias("_label"))
+              .filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("_label").alias("_label")))
+    joined = df.join(labels, df[col] == labels["_key"], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_label"), F.lit(default))).drop("_key", "_label")

@@ -40,3 +40,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """The first row of each key in ``order`` (``row_number() = 1``)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row that is first in ``order`` (ascending, NULL first).
+
+    A hash aggregation of ``min(struct(order..., rest...))``, combined
+    map-side, so a key repeated very often costs one row per task.
+    """
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return best.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*df.columns)

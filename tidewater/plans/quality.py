@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import DAY_FIRST_DASH_SHAPE, ISO_DATE_SHAPE
 from tidewater.functions.text import REVIEW_NEEDED, UNKNOWN_CATEGORY, blank_to_null
+from tidewater.operators.checks import format_census, parse_failures, value_counts
 from tidewater.operators.profiling import (
     approx_quantiles,
     check_rows,
@@ -81,25 +82,14 @@ def duplicate_sale_ids(sales_raw: DataFrame) -> DataFrame:
 
 def sale_date_format_census(sales_raw: DataFrame) -> DataFrame:
     """Lines per date shape (``iso``, ``dmy``, ``null``, ``other``) and text length."""
-    d = F.col("sale_date")
-    fmt = (F.when(d.isNull(), F.lit("null")).when(d.rlike(ISO_DATE_SHAPE), F.lit("iso"))
-           .when(d.rlike(DAY_FIRST_DASH_SHAPE), F.lit("dmy")).otherwise(F.lit("other")))
-    return non_empty_sales(sales_raw).groupBy(fmt.alias("format"), F.length(d).alias("length")).agg(
-        F.count(F.lit(1)).alias("lines"))
+    return format_census(non_empty_sales(sales_raw), "sale_date",
+                         {"iso": ISO_DATE_SHAPE, "dmy": DAY_FIRST_DASH_SHAPE})
 
 
 def sale_date_parse_failures(sales_raw: DataFrame) -> DataFrame:
     """For each candidate format, how many non-NULL sales dates it cannot read."""
-    d = F.col("sale_date")
-    lines = non_empty_sales(sales_raw).filter(d.isNotNull())
-    iso_ok = d.rlike(ISO_DATE_SHAPE) & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
-    dmy_ok = d.rlike(DAY_FIRST_DASH_SHAPE) & F.try_to_date(d, "dd-MM-yyyy").isNotNull()
-    agg = lines.agg(F.count(F.lit(1)).alias("checked"), F.count_if(~iso_ok).alias("f_iso"),
-                    F.count_if(~dmy_ok).alias("f_dmy"))
-    return _stack(agg, [
-        F.struct(F.lit("yyyy-MM-dd").alias("format"), F.col("checked"), F.col("f_iso").alias("failures")),
-        F.struct(F.lit("dd-MM-yyyy").alias("format"), F.col("checked"), F.col("f_dmy").alias("failures")),
-    ])
+    return parse_failures(non_empty_sales(sales_raw), "sale_date",
+                          [("yyyy-MM-dd", ISO_DATE_SHAPE), ("dd-MM-yyyy", DAY_FIRST_DASH_SHAPE)])
 
 
 def sales_total_stats(silver_sales: DataFrame) -> DataFrame:
@@ -151,10 +141,8 @@ def revenue_reconciliation(silver_sales: DataFrame, fact_sales: DataFrame) -> Da
 
 def category_spelling_counts(products_raw: DataFrame) -> DataFrame:
     """Lines and share per raw category spelling (NULL its own row)."""
-    per = products_raw.groupBy("actual_category").agg(F.count(F.lit(1)).alias("lines"))
-    total = products_raw.agg(F.count(F.lit(1))).scalar()
-    return per.select("actual_category", "lines",
-                      F.try_divide(F.col("lines").cast("double"), total).alias("share"))
+    counts = value_counts(products_raw, ["actual_category"], normalize=True)
+    return counts.select("actual_category", F.col("count").alias("lines"), "share")
 
 
 def category_review_list(mapping: DataFrame, products_raw: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tidewater.functions.text import (
     repair_email,
 )
 from tidewater.plans.bronze import SALES_TEXT_COLUMNS, non_empty_sales
+from tidewater.sources.files import flatten_history
 
 SILVER_SALES_COLUMNS: tuple[str, ...] = (
     "id", "id_client", "id_product", "qtd", "total", "sale_date", "ingested_at",
@@ -157,12 +158,13 @@ def silver_costs(import_costs: DataFrame) -> DataFrame:
     they do not parse); prices are decimals rounded half up to cents.  Two
     entries on one date with different prices are both kept.
     """
-    flat = import_costs.select(
+    parents = import_costs.select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.trim("product_name").alias("product_name"),
         F.lower(F.trim("category")).alias("category"),
-        F.inline("historic_data"),
+        "historic_data",
     )
+    flat = flatten_history(parents, "historic_data", ["product_id", "product_name", "category"])
     return flat.select(
         "product_id", "product_name", "category",
         parse_day_first("start_date").alias("start_date"),

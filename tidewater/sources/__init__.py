@@ -1,6 +1,7 @@
 """Readers, writers and the versioned table store."""
 
 from tidewater.sources.files import (
+    flatten_history,
     read_csv_raw,
     read_csv_skip_blank,
     read_csv_typed,
@@ -12,6 +13,6 @@ from tidewater.sources.raw import RAW_TABLES, read_raw
 from tidewater.sources.store import TableStore
 
 __all__ = [
-    "read_csv_raw", "read_csv_skip_blank", "read_csv_typed", "read_json_records",
+    "flatten_history", "read_csv_raw", "read_csv_skip_blank", "read_csv_typed", "read_json_records",
     "read_rate_series", "write_csv", "RAW_TABLES", "read_raw", "TableStore",
 ]

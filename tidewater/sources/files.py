@@ -70,6 +70,14 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str
     return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
 
 
+def flatten_history(df: DataFrame, array_col: str, parents: Sequence[str]) -> DataFrame:
+    """One row per entry of a nested array of structs, the parent fields repeated.
+
+    An empty or NULL array gives no row.  The entry fields become columns.
+    """
+    return df.select(*parents, F.inline(array_col))
+
+
 def read_rate_series(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A saved quote feed of ``{data, valor}`` records as ``(date, usd_to_brl)``."""
     raw = read_json_records(spark, path, "data string, valor string", multi_line)
