@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans import bronze as bronze_layer
 from tidewater.plans import gold as gold_layer
 from tidewater.plans import silver as silver_layer
 from tidewater.plans.warehouse import Warehouse

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import DAY_FIRST_DASH_SHAPE, ISO_DATE_SHAPE
 from tidewater.functions.text import REVIEW_NEEDED, UNKNOWN_CATEGORY, blank_to_null
-from tidewater.operators.checks import format_census, parse_failures, value_counts
+from tidewater.operators.checks import format_census, parse_failures, validate_layer, value_counts
 from tidewater.operators.profiling import (
     approx_quantiles,
-    check_rows,
     column_profile,
     describe_numeric,
     duplicate_rows,
@@ -28,12 +27,6 @@ from tidewater.plans.bronze import SALES_TEXT_COLUMNS, is_empty_sales_line, non_
 AS_OF = _dt.date(2025, 1, 1)
 
 
-def _stack(df_with_checks: DataFrame, checks: list) -> DataFrame:
-    return df_with_checks.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
-
-
-# -------------------------------------------------------------- sales file
-
 def empty_sales_rows(sales_raw: DataFrame) -> DataFrame:
     """Empty lines of the sales file: all, all-NULL and blank (whitespace)."""
     all_null = F.lit(True)
@@ -238,18 +231,18 @@ def validate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
         keys = parent.filter(F.col("code").isNotNull()).select(F.col("code").alias(col)).distinct()
         return _count_rows(sales.filter(F.col(col).isNotNull()).join(keys, col, "left_anti"))
 
-    one = sales.sparkSession.range(1)
+    spark = sales.sparkSession
     checks = [
-        check_rows("sales_raw", "null_id", _count_rows(sales.filter(F.col("id").isNull()))),
-        check_rows("sales_raw", "duplicate_id", dup_count(sales, "id")),
-        check_rows("sales_raw", "orphan_client", orphan_count("id_client", customers)),
-        check_rows("sales_raw", "orphan_product", orphan_count("id_product", products)),
-        check_rows("customers_raw", "null_code", _count_rows(customers.filter(F.col("code").isNull()))),
-        check_rows("customers_raw", "duplicate_code", dup_count(customers, "code")),
-        check_rows("products_raw", "null_code", _count_rows(products.filter(F.col("code").isNull()))),
-        check_rows("products_raw", "duplicate_code", dup_count(products, "code")),
+        ("sales_raw", "null_id", _count_rows(sales.filter(F.col("id").isNull()))),
+        ("sales_raw", "duplicate_id", dup_count(sales, "id")),
+        ("sales_raw", "orphan_client", orphan_count("id_client", customers)),
+        ("sales_raw", "orphan_product", orphan_count("id_product", products)),
+        ("customers_raw", "null_code", _count_rows(customers.filter(F.col("code").isNull()))),
+        ("customers_raw", "duplicate_code", dup_count(customers, "code")),
+        ("products_raw", "null_code", _count_rows(products.filter(F.col("code").isNull()))),
+        ("products_raw", "duplicate_code", dup_count(products, "code")),
     ]
-    return _stack(one, checks)
+    return validate_layer(spark, checks)
 
 
 def validate_silver(customers: DataFrame, products: DataFrame, costs: DataFrame, sales: DataFrame) -> DataFrame:
@@ -271,19 +264,19 @@ def validate_silver(customers: DataFrame, products: DataFrame, costs: DataFrame,
     client_orphans = sales.filter(F.col("id_client").isNotNull()).join(known_clients, "id_client", "left_anti")
     product_orphans = sales.filter(F.col("id_product").isNotNull()).join(
         known_products.select(F.col("product_id").alias("id_product")), "id_product", "left_anti")
-    one = sales.sparkSession.range(1)
+    spark = sales.sparkSession
     checks = [
-        check_rows("customers", "location_starts_with_state", cust.select("loc").scalar()),
-        check_rows("customers", "bad_email", cust.select("email").scalar()),
-        check_rows("products", "duplicate_code", _count_rows(dup_codes)),
-        check_rows("costs", "same_day", _count_rows(same_day)),
-        check_rows("costs", "orphan_product", _count_rows(cost_orphans)),
-        check_rows("sales", "null_date", sales_checks.select("null_date").scalar()),
-        check_rows("sales", "orphan_client", _count_rows(client_orphans)),
-        check_rows("sales", "orphan_product", _count_rows(product_orphans)),
-        check_rows("sales", "non_positive", sales_checks.select("non_positive").scalar()),
+        ("customers", "location_starts_with_state", cust.select("loc").scalar()),
+        ("customers", "bad_email", cust.select("email").scalar()),
+        ("products", "duplicate_code", _count_rows(dup_codes)),
+        ("costs", "same_day", _count_rows(same_day)),
+        ("costs", "orphan_product", _count_rows(cost_orphans)),
+        ("sales", "null_date", sales_checks.select("null_date").scalar()),
+        ("sales", "orphan_client", _count_rows(client_orphans)),
+        ("sales", "orphan_product", _count_rows(product_orphans)),
+        ("sales", "non_positive", sales_checks.select("non_positive").scalar()),
     ]
-    return _stack(one, checks)
+    return validate_layer(spark, checks)
 
 
 def validate_gold(gold: dict[str, DataFrame], silver_sales: DataFrame) -> DataFrame:
@@ -301,19 +294,19 @@ def validate_gold(gold: dict[str, DataFrame], silver_sales: DataFrame) -> DataFr
     products = dp.select(F.col("id").alias("product_id")).filter(F.col("product_id").isNotNull()).distinct()
     orphan_client = fs.join(clients, "client_id", "left_anti")
     orphan_product = fs.join(products, "product_id", "left_anti")
-    one = fs.sparkSession.range(1)
+    spark = fs.sparkSession
     checks = [
-        check_rows("dim_customer", "duplicate_id", dup_ids(dc)),
-        check_rows("dim_product", "duplicate_id", dup_ids(dp)),
-        check_rows("dim_product", "unknown_category",
+        ("dim_customer", "duplicate_id", dup_ids(dc)),
+        ("dim_product", "duplicate_id", dup_ids(dp)),
+        ("dim_product", "unknown_category",
                    _count_rows(dp.filter(F.col("category").isin(UNKNOWN_CATEGORY, REVIEW_NEEDED)))),
-        check_rows("dim_exchange_rate", "null_rate", _count_rows(dr.filter(F.col("usd_to_brl").isNull()))),
-        check_rows("fact_costs", "duplicate_id", dup_ids(fc)),
-        check_rows("fact_sales", "duplicate_id", dup_ids(fs)),
-        check_rows("fact_sales", "revenue_mismatch", mismatch),
-        check_rows("fact_sales", "orphan_client", _count_rows(orphan_client)),
-        check_rows("fact_sales", "orphan_product", _count_rows(orphan_product)),
-        check_rows("fact_sales", "price_discrepancy", _count_rows(price_discrepancies(fs, dp))),
+        ("dim_exchange_rate", "null_rate", _count_rows(dr.filter(F.col("usd_to_brl").isNull()))),
+        ("fact_costs", "duplicate_id", dup_ids(fc)),
+        ("fact_sales", "duplicate_id", dup_ids(fs)),
+        ("fact_sales", "revenue_mismatch", mismatch),
+        ("fact_sales", "orphan_client", _count_rows(orphan_client)),
+        ("fact_sales", "orphan_product", _count_rows(orphan_product)),
+        ("fact_sales", "price_discrepancy", _count_rows(price_discrepancies(fs, dp))),
     ]
-    return _stack(one, checks)
+    return validate_layer(spark, checks)
 
