@@ -39,6 +39,7 @@ data and commit folders would be one such table; the rules stay the same.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -188,8 +189,9 @@ class SalesMergeTable:
         folder = f"{self.root}/_snapshots"
         entries = []
         for name in list_names(self.spark, folder):
-            if name.startswith("v=") and "-" in name:
-                entries.append((int(name[2:].split("-", 1)[0]), name))
+            m = re.fullmatch(r"v=(\d+)-(.+)", name)
+            if m:
+                entries.append((int(m.group(1)), name))
         for _, name in sorted(entries, reverse=True):
             if path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
                 row = self.spark.read.schema(SNAPSHOT_SCHEMA).json(f"{folder}/{name}").first()
@@ -201,8 +203,9 @@ class SalesMergeTable:
         snapshot = self._newest_snapshot()
         base = snapshot["version"] if snapshot else -1
         folder = f"{self.root}/_commits"
+        first_range = max(base, 0) // COMMITS_PER_FOLDER
         ranges = [n for n in list_names(self.spark, folder)
-                  if n.startswith("r=") and int(n[2:]) >= max(base, 0) // COMMITS_PER_FOLDER]
+                  if re.fullmatch(r"r=\d+", n) and int(n[2:]) >= first_range]
         if not ranges:
             return _State(snapshot)
         raw = (self.spark.read.schema(COMMIT_SCHEMA).json(*[f"{folder}/{n}" for n in ranges])
