@@ -225,3 +225,19 @@ def test_daily_revenue_snapshots_fold_changes_per_date(spark):
     assert state.snapshot is not None and state.snapshot["version"] == state.last_version
     folded = table.side_output("daily_changes", "sale_date date, sales bigint, revenue decimal(20,2), priced bigint")
     assert folded.count() == folded.select("sale_date").distinct().count()
+
+
+def test_commit_folders_by_version_range_across_snapshots(spark, monkeypatch):
+    from tidewater.streaming import merge
+
+    monkeypatch.setattr(merge, "COMMITS_PER_FOLDER", 2)
+    root = fresh_root()
+    table = SalesMergeTable(spark, root, ids_per_bucket=2, snapshot_every=3)
+    upsert_in_batches(table, lines_df(spark), period="day")
+    last, _ = table.progress()
+    assert len(os.listdir(f"{root}/_commits")) == last // 2 + 1
+    state = table._state()
+    # only the commits after the newest snapshot are read back
+    assert state.snapshot is not None
+    assert all(r["version"] > state.snapshot["version"] for r in state.recent)
+    assert rows_of(silver_sales_view(table), SILVER_COLS) == expected_silver(spark)

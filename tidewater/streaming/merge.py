@@ -208,7 +208,9 @@ class SalesMergeTable:
                   if re.fullmatch(r"r=\d+", n) and int(n[2:]) >= first_range]
         if not ranges:
             return _State(snapshot)
-        raw = (self.spark.read.schema(COMMIT_SCHEMA).json(*[f"{folder}/{n}" for n in ranges])
+        # the folder names only file the records; read the files without partition inference
+        raw = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+               .json([f"{folder}/{n}" for n in ranges])
                .filter(F.col("version") > base))
         first = raw.groupBy("version").agg(F.min(F.struct(*COMMIT_SCHEMA.names[1:])).alias("c"))
         rows = first.select("version", *[F.col(f"c.{n}").alias(n) for n in COMMIT_SCHEMA.names[1:]]).collect()
