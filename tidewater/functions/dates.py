@@ -16,8 +16,8 @@ MONTH_NAMES_PT: tuple[str, ...] = (
     "Julho", "Agosto", "Setembro", "Outubro", "Novembro", "Dezembro",
 )
 
-ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-DAY_FIRST_DASH_SHAPE = r"^\d{2}-\d{2}-\d{4}$"
+ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+DAY_FIRST_DASH_SHAPE = r"^\d{2}-\d{2}-\d{4}\z"
 
 
 def _col(c: str | Column) -> Column:

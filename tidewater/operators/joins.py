@@ -53,19 +53,21 @@ def asof_join(left: DataFrame, history: DataFrame, by: str | Sequence[str], left
 
     The history is turned into validity intervals, so this is an equi-join on
     the key with a range condition: at most one interval matches, no row is
-    fanned out, and a key that dominates the left side is split by adaptive
-    skew-join handling (or the intervals are broadcast when small).
+    fanned out.  The join also compares a hash of the key: what follows is then
+    shuffled anew even if it groups by the same key, so adaptive skew-join
+    handling is free to split a key that dominates the left side.
     """
     by = _as_list(by)
     iv = validity_intervals(history, by, right_on, values, tie_break,
                             "_valid_from", "_valid_to")
     iv = iv.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)],
-                   "_valid_from", "_valid_to", *values)
+                   "_valid_from", "_valid_to", F.xxhash64(*by).alias("_key_hash"), *values)
     cond = [left[k] == iv[f"_k{i}"] for i, k in enumerate(by)]
+    cond.append(F.xxhash64(*[left[k] for k in by]) == iv["_key_hash"])
     cond.append(left[left_on] >= iv["_valid_from"])
     cond.append(iv["_valid_to"].isNull() | (left[left_on] < iv["_valid_to"]))
     joined = left.join(iv, on=cond, how="left")
-    return joined.drop(*[f"_k{i}" for i in range(len(by))], "_valid_from", "_valid_to")
+    return joined.drop(*[f"_k{i}" for i in range(len(by))], "_valid_from", "_valid_to", "_key_hash")
 
 
 def asof_join_ranked(left: DataFrame, history: DataFrame, by: str | Sequence[str],

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_folder
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -17,14 +19,17 @@ def gap_free_id(df: DataFrame, order: Sequence[Column], id_col: str = "id",
     The rows are range-partitioned and sorted by ``order``; each row gets its
     position inside its partition, and a small table of per-partition row
     counts (one row per partition) gives each partition its starting offset.
-    No step gathers the data into one task.  ``order`` must be a total order
+    No step gathers the data into one task.  The positions are written once
+    (a checkpoint in the shared folder), so that rows are counted in the same
+    partitions in which they were numbered.  ``order`` must be a total order
     (ties would be numbered arbitrarily).
     """
+    shared_folder(df.sparkSession)
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("__gf_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("__gf_part", F.shiftright("__gf_mid", _ROW_BITS)) \
-                   .withColumn("__gf_pos", F.col("__gf_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+                   .withColumn("__gf_pos", F.col("__gf_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).checkpoint()
     counts = tagged.groupBy("__gf_part").agg(F.count(F.lit(1)).alias("__gf_n"))
     offsets = counts.select(
         "__gf_part",
@@ -45,7 +50,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is first in ``order`` (ascending, NULL first).
 
-    A hash aggregation of ``min(struct(order..., rest...))``, combined
+    An aggregation of ``min(struct(order..., rest...))``, combined
     map-side, so a key repeated very often costs one row per task.
     """
     keys, order = list(keys), list(order)

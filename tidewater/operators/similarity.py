@@ -25,7 +25,7 @@ def interactions(sales: DataFrame, products: DataFrame, user: str = "client_id",
     """Distinct (user, item) pairs for catalogued items; ``bought`` = 1."""
     known = products.select(F.col(product_key).alias(item)).filter(F.col(item).isNotNull()).distinct()
     pairs = (sales.select(user, item).filter(F.col(user).isNotNull() & F.col(item).isNotNull())
-             .join(known, item, "left_semi").distinct())
+             .distinct().join(known, item, "left_semi"))
     return pairs.withColumn("bought", F.lit(1))
 
 

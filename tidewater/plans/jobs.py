@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import models, publish, quality, reports, silver
+from tidewater.plans import coverage, models, publish, quality, reports, silver
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import warehouse_root
 from tidewater.sources.store import TableStore
@@ -402,21 +402,40 @@ def similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.similar_products(sim, wh.dim_product)
 
 
+# --------------------------------------------------------------------- gaps
+
+def dim_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the calendar, and return the days of the sales period with the data there is for each."""
+    wh = _wh(spark, source_dir)
+    calendar = _publish_gold(spark, source_dir, "dim_date")
+    return coverage.date_coverage(calendar, wh.fact_sales, wh.silver_exchange_rate, wh.cost_history)
+
+
+def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return coverage.customer_recency(wh.fact_sales, wh.dim_customer)
+
+
+def rate_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coverage.rate_gap_days(_wh(spark, source_dir).silver_exchange_rate)
+
+
 # -------------------------------------------------------------- incremental
 
 def _state_root(spark: SparkSession, kind: str, source_dir: str) -> str:
     return f"{warehouse_root(spark)}/{kind}/{sales_streams.source_key(source_dir)}"
 
 
-def incremental_sales_upsert(spark: SparkSession, source_dir: str, period: str = "year") -> DataFrame:
-    """Merge the sales lines into the gold sales table in ingestion batches; resumes where it stopped.
+def incremental_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the sales files that are new since the last run into the gold sales table, by id.
 
-    Replaying a whole history is a backfill, so the batches are a year of
-    ingestion each; a scheduled run merges the lines that arrived since the
-    last one in a single batch.
+    Progress is kept per file, so a line is merged whenever its file comes, whatever its
+    ``ingested_at``; a stopped run resumes with the files it had not finished.
     """
-    table = SalesMergeTable(spark, _state_root(spark, "incremental/fact_sales", source_dir) + "/table")
-    sales_streams.upsert_in_batches(table, _wh(spark, source_dir).sales_raw, period)
+    root = _state_root(spark, "incremental/fact_sales", source_dir)
+    table = SalesMergeTable(spark, root + "/table")
+    lines = sales_streams.read_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_raw.parquet")
+    sales_streams.stream_into_table(table, lines, root + "/checkpoint")
     return sales_streams.fact_sales_view(table)
 
 

@@ -81,10 +81,7 @@ def build_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
     write("gold", "dim_exchange_rate", gold_layer.dim_exchange_rate(calendar, s_rates))
     write("gold", "fact_costs", gold_layer.fact_costs(s_costs))
     write("gold", "fact_sales", gold_layer.fact_sales(s_sales))
-    manifest = spark.createDataFrame(
-        [(f"{layer}.{name}", path, rows) for layer, name, path, rows in entries],
-        "table_name string, path string, row_count bigint").withColumn("run_id", F.lit(run_id))
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{store.manifest_folder('warehouse')}/run={run_id}")
+    store.write_manifest(run_id, entries)
     return spark.createDataFrame([(layer, name, rows) for layer, name, _, rows in entries],
                                  "layer string, table_name string, row_count bigint")
 

@@ -195,8 +195,12 @@ def orphan_sale_keys(fact_sales: DataFrame, dim_customer: DataFrame, dim_product
 
 
 def price_discrepancies(fact_sales: DataFrame, dim_product: DataFrame, tolerance: str = "1.00") -> DataFrame:
-    """Sales whose total differs from quantity x list price by more than the tolerance."""
-    joined = fact_sales.join(dim_product.select(F.col("id").alias("product_id"), "sale_price"), "product_id")
+    """Sales whose total differs from quantity x list price by more than the tolerance.
+
+    A product that is listed at several prices counts with the lowest, so a sale comes once.
+    """
+    prices = dim_product.groupBy(F.col("id").alias("product_id")).agg(F.min("sale_price").alias("sale_price"))
+    joined = fact_sales.join(prices, "product_id")
     expected = (F.col("quantity").cast("decimal(10,0)") * F.col("sale_price")).cast("decimal(21,2)")
     diff = (F.col("total_amount") - F.col("expected")).cast("decimal(22,2)")
     out = joined.withColumn("expected", expected).withColumn("difference", diff)

@@ -29,6 +29,17 @@ def _decimal_ratio(num, den, num_type: str = "decimal(22,2)", den_type: str = "d
     return F.try_divide(num.cast(num_type), den.cast(den_type))
 
 
+def _ratio(num: str, den: str):
+    """Quotient of two amounts as a double, NULL on a zero divisor."""
+    return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+
+def _percent(num: str, den: str):
+    """``num`` in hundredths of ``den``, rounded half up once, to 2 decimals, from exact amounts."""
+    steps = F.expr(f"(abs({num}) * 20000 + abs({den})) div nullif(2 * abs({den}), 0)")
+    return steps * F.signum(F.col(num).cast("double")) * F.signum(F.col(den).cast("double")) / 100
+
+
 def product_names(dim_product: DataFrame) -> DataFrame:
     """One name per product id (the smallest when a code is listed twice)."""
     return dim_product.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("product_id")).agg(
@@ -62,10 +73,9 @@ def product_net_profit(txn: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"),
         F.sum("profit").cast("decimal(28,2)").alias("net_profit"),
         F.count(F.lit(1)).alias("sale_count"))
-    q = _decimal_ratio(F.col("net_profit"), F.col("revenue"), "decimal(28,2)")
     return agg.select("product_id", "revenue", "net_profit", "sale_count",
-                      q.cast("double").alias("margin"),
-                      F.round(q * 100, 2).cast("double").alias("margin_pct"))
+                      _ratio("net_profit", "revenue").alias("margin"),
+                      _percent("net_profit", "revenue").alias("margin_pct"))
 
 
 def top_loss_products(net: DataFrame, dim_product: DataFrame, k: int = 50) -> DataFrame:
@@ -104,8 +114,8 @@ def loss_incidence(txn: DataFrame, net: DataFrame) -> DataFrame:
                        F.try_divide(F.col("losing").cast("double"), F.col("total")).alias("share"))
 
 
-def uncosted_sales(fact_sales: DataFrame, costs: DataFrame) -> DataFrame:
-    """Per product, dated sales with no cost in force yet, and their revenue.
+def uncosted_days(fact_sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per product and day, dated sales with no cost in force yet, and their revenue.
 
     Sales are first reduced to one row per (product, day), so the join to the
     per-product first cost date moves at most one row per product and day.
@@ -116,8 +126,12 @@ def uncosted_sales(fact_sales: DataFrame, costs: DataFrame) -> DataFrame:
              .groupBy("product_id", "sale_date")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")))
     joined = daily.join(first, "product_id", "left")
-    early = joined.filter(F.col("first_cost_date").isNull() | (F.col("sale_date") < F.col("first_cost_date")))
-    return early.groupBy("product_id").agg(
+    return joined.filter(F.col("first_cost_date").isNull() | (F.col("sale_date") < F.col("first_cost_date")))
+
+
+def uncosted_sales(fact_sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per product, dated sales with no cost in force yet, and their revenue."""
+    return uncosted_days(fact_sales, costs).groupBy("product_id").agg(
         F.sum("n").alias("uncosted_sales"),
         F.sum("rev").cast("decimal(20,2)").alias("uncosted_revenue"),
         F.first("first_cost_date").alias("first_cost_date"))
@@ -126,7 +140,10 @@ def uncosted_sales(fact_sales: DataFrame, costs: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ customers
 
 def known_sales(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Sales of catalogued products by known customers."""
+    """Sales (or sums of them per customer and product) of catalogued products by known customers.
+
+    Sum first where possible: a popular product then is one row per customer in the joins.
+    """
     customers = dim_customer.select(F.col("id").alias("client_id")).filter(F.col("client_id").isNotNull())
     products = dim_product.select(F.col("id").alias("product_id")).filter(F.col("product_id").isNotNull())
     return (fact_sales.join(customers.distinct(), "client_id", "left_semi")
@@ -139,8 +156,8 @@ def customer_metrics(fact_sales: DataFrame, dim_customer: DataFrame, dim_product
     Sales are reduced to (customer, product) first; categories are counted
     over the distinct categories of the products each customer bought.
     """
-    per_cp = known_sales(fact_sales, dim_customer, dim_product).groupBy("client_id", "product_id").agg(
-        F.sum("total_amount").alias("rev"), F.count(F.lit(1)).alias("n"))
+    per_cp = known_sales(fact_sales.groupBy("client_id", "product_id").agg(
+        F.sum("total_amount").alias("rev"), F.count(F.lit(1)).alias("n")), dim_customer, dim_product)
     totals = per_cp.groupBy("client_id").agg(
         F.sum("rev").cast("decimal(20,2)").alias("revenue"),
         F.sum("n").alias("transactions"),
@@ -172,9 +189,9 @@ def loyal_customers(metrics: DataFrame, dim_customer: DataFrame, min_categories:
 def loyal_category_mix(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                        loyal: DataFrame) -> DataFrame:
     """Units and sales per product category bought by the loyal customers."""
-    sales = known_sales(fact_sales, dim_customer, dim_product).join(
-        loyal.select("client_id").distinct(), "client_id", "left_semi")
-    per_product = sales.groupBy("product_id").agg(F.sum("quantity").alias("u"), F.count(F.lit(1)).alias("n"))
+    per_cp = fact_sales.groupBy("client_id", "product_id").agg(F.sum("quantity").alias("u"), F.count(F.lit(1)).alias("n"))
+    sales = known_sales(per_cp.join(loyal.select("client_id").distinct(), "client_id", "left_semi"), dim_customer, dim_product)
+    per_product = sales.groupBy("product_id").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
     cats = dim_product.select(F.col("id").alias("product_id"), "category").distinct()
     return per_product.join(cats, "product_id").groupBy("category").agg(
         F.sum("u").cast("bigint").alias("units"), F.sum("n").cast("bigint").alias("sales"))
@@ -188,8 +205,7 @@ def customer_profitability(txn: DataFrame) -> DataFrame:
         F.count_if(F.col("profit") < 0).alias("loss_count"),
         F.count(F.lit(1)).alias("transactions"))
     return agg.select("client_id", "revenue", "profit", "loss_count", "transactions",
-                      _decimal_ratio(F.col("profit"), F.col("revenue"), "decimal(28,2)")
-                      .cast("double").alias("margin"),
+                      _ratio("profit", "revenue").alias("margin"),
                       profit_class("profit").alias("profit_class"))
 
 
@@ -390,8 +406,7 @@ def monthly_kpis(txn: DataFrame, dim_product: DataFrame) -> DataFrame:
     return agg.select("year", "month", "category", "revenue",
                       (F.col("revenue") - F.col("profit")).cast("decimal(29,2)").alias("cost"),
                       "profit",
-                      _decimal_ratio(F.col("profit"), F.col("revenue"), "decimal(28,2)")
-                      .cast("double").alias("margin"))
+                      _ratio("profit", "revenue").alias("margin"))
 
 
 # The groupings of :func:`kpi_summary`, by level name: the dashboard's overall
@@ -448,7 +463,7 @@ def kpi_summary(txn: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
         label.alias("level"), F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
         "category", "state", "sales", "revenue",
         (F.col("revenue") - F.col("profit")).cast("decimal(29,2)").alias("cost"), "profit",
-        _decimal_ratio(F.col("profit"), F.col("revenue"), "decimal(28,2)").cast("double").alias("margin"))
+        _ratio("profit", "revenue").alias("margin"))
 
 
 # ------------------------------------------------------------------ catalogue
@@ -497,14 +512,14 @@ def sales_per_product_histogram(fact_sales: DataFrame, bins: int = 30) -> DataFr
 
 # ------------------------------------------------------------------- lookups
 
-def sale_rate_asof(fact_sales: DataFrame, rates: DataFrame, broadcast_max_days: int = 1_000_000) -> DataFrame:
+def sale_rate_asof(fact_sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Each dated sale with the last quote on or before its date, however far back.
 
     The quotes are forward-filled over a day spine from the first to the
     last quote, which turns the inequality lookup into an equi-join on the
     day; a sale after the last quote takes the last quote.  The spine has
-    one row per day of the quote feed's span, so its size is checked on the
-    feed alone before it is broadcast (joined by a shuffle otherwise).
+    one row per day of the quote feed's span; adaptive execution picks the
+    join from its size.
     """
     spark = fact_sales.sparkSession
     dated = fact_sales.filter(F.col("sale_date").isNotNull()).select("id", "sale_date")
@@ -518,9 +533,7 @@ def sale_rate_asof(fact_sales: DataFrame, rates: DataFrame, broadcast_max_days:
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quote = F.when(F.col("quote_date").isNotNull(), F.struct("quote_date", "usd_to_brl"))
     filled = marked.select(F.col("day").alias("sale_date"), F.last(quote, ignorenulls=True).over(w).alias("_q"))
-    days = filled.limit(broadcast_max_days + 1).count()
-    lookup = F.broadcast(filled) if days <= broadcast_max_days else filled
-    joined = dated.join(lookup, "sale_date", "left")
+    joined = dated.join(filled, "sale_date", "left")
     q = F.when(F.col("sale_date") > latest.getField("quote_date"), latest).otherwise(F.col("_q"))
     return joined.select("id", "sale_date", q.getField("quote_date").alias("quote_date"),
                          q.getField("usd_to_brl").alias("usd_to_brl"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans import bronze, gold, silver
 from tidewater.sources.raw import RAW_TABLES, read_raw
+from tidewater.sources.store import TableStore
 
 
 class Warehouse:
@@ -30,6 +31,19 @@ class Warehouse:
         """A warehouse over raw DataFrames given by name (for tests and pipelines)."""
         return cls(spark, None, raw)
 
+    @classmethod
+    def from_store(cls, store: TableStore) -> "Warehouse":
+        """A warehouse over the published silver and gold tables, so reports clean nothing again."""
+        wh = cls(store.spark)
+        silver_names = {f"silver_{n}": n for n in ("customers", "products", "sales", "costs", "exchange_rate")}
+        gold_names = ("dim_customer", "category_mapping", "dim_product", "dim_date", "dim_exchange_rate",
+                      "fact_costs", "fact_sales")
+        for attribute, table in silver_names.items():
+            wh.__dict__[attribute] = store.read("silver", table)
+        for table in gold_names:
+            wh.__dict__[table] = store.read("gold", table)
+        return wh
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             if self.source_dir is None:

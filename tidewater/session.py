@@ -40,13 +40,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory), and registered as the context's checkpoint directory if it
-    is not yet.  Only when neither is set - a local session, as in tests - a
-    fresh folder is created and registered as the checkpoint directory.
+    is not yet.  When neither is set, a local session gets a fresh folder of
+    its own; on a cluster, whose machines could not share it, that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
         folder = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():

@@ -38,8 +38,11 @@ class TableStore:
     def table_path(self, layer: str, name: str, run_id: str) -> str:
         return f"{self.root}/{layer}/{name}/run={run_id}"
 
-    def manifest_folder(self, layer: str) -> str:
-        return f"{self.root}/{layer}/_manifests"
+    def write_manifest(self, run_id: str, entries: list[tuple[str, str, str, int]]) -> None:
+        """Make the (layer, table, path, row count) entries of a run visible, all at once."""
+        rows = self.spark.createDataFrame(entries, "layer string, table_name string, path string, row_count bigint")
+        rows.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_manifests/run={run_id}")
 
     def publish(self, layer: str, tables: dict[str, DataFrame],
                 partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
@@ -61,19 +64,15 @@ class TableStore:
             writer.parquet(path)
             back = self.spark.read.parquet(path)
             written[name] = back
-            entries.append((name, path, back.count()))
-        manifest = self.spark.createDataFrame(
-            entries, "table_name string, path string, row_count bigint"
-        ).withColumn("run_id", F.lit(run_id))
-        manifest.coalesce(1).write.mode("errorifexists").json(
-            f"{self.manifest_folder(layer)}/run={run_id}")
+            entries.append((layer, name, path, back.count()))
+        self.write_manifest(run_id, entries)
         return written
 
     def manifest(self, layer: str) -> DataFrame:
         """The newest manifest entry of every table of a layer."""
         entries = self.spark.read.schema(
-            "table_name string, path string, row_count bigint, run_id string"
-        ).json(self.manifest_folder(layer))
+            "layer string, table_name string, path string, row_count bigint, run_id string"
+        ).json(f"{self.root}/_manifests").where(F.col("layer") == layer)
         latest = entries.groupBy("table_name").agg(
             F.max(F.struct("run_id", "path", "row_count")).alias("m"))
         return latest.select("table_name", "m.run_id", "m.path", "m.row_count")

@@ -56,8 +56,10 @@ def source_key(path: str) -> str:
 def upsert_in_batches(table: SalesMergeTable, sales_raw: DataFrame, period: str = "month") -> int:
     """Merge every line not yet merged, one batch per ``period`` of ``ingested_at``.
 
-    Progress is the high-water mark of the committed batches: lines with a
-    later ``ingested_at`` are pending.  The periods are a short list of
+    For a feed that only ever appends later lines: progress is the high-water
+    mark of the committed batches, and lines with a later ``ingested_at`` are
+    pending.  Where files may arrive out of order, use :func:`stream_into_table`,
+    which keeps track of files.  The periods are a short list of
     dates (one per calendar period), the only thing brought to the driver.
     Returns the number of batches merged by this call.
     """
