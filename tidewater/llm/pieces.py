@@ -223,7 +223,7 @@ def _space_run(lengths: tuple[int, ...], count: int) -> tuple[int, ...]:
 
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> list[np.ndarray]:
     """Piece ids of every text."""
-    return [ids for block in blocks(texts, 8 << 20) for ids in _encode_block(*block[1:], vocabulary)]
+    return [ids for block in blocks(texts, 3 << 20) for ids in _encode_block(*block[1:], vocabulary)]
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
