@@ -163,14 +163,19 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, recipe: Recipe, id_c
 
     counted = map_texts(texts.select(F.struct("_id", "_label").alias("_row"), "_text"), "_row", "_text",
                         "buckets array<int>, shares array<float>", each)
-    made = counted.select("_row.*", "buckets", "shares").toArrow().sort_by("_id")
+    made = counted.select("_row.*", "buckets", "shares").toArrow()
     if not made.num_rows:
         return BagModel(recipe, np.zeros((1, 1 << recipe.bits), np.float32), np.zeros(1, np.float32))
-    pairs = [made.column(c).combine_chunks() for c in ("buckets", "shares")]
-    ends = pairs[0].offsets.to_numpy()
-    flat = [p.values.to_numpy() for p in pairs]
-    rows = [(flat[0][a:b], flat[1][a:b]) for a, b in zip(ends[:-1], ends[1:])]
-    return train(rows, made.column("_label").to_numpy(), recipe)
+    rows = []  # views into the table, which is large
+    for batch in made.to_batches():
+        ends = batch.column("buckets").offsets.to_numpy()
+        buckets, shares = (batch.column(c).values.to_numpy() for c in ("buckets", "shares"))
+        rows += [(buckets[a:b], shares[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    order = np.argsort(made.column("_id").to_numpy(), kind="stable")
+    model = train([rows[i] for i in order], made.column("_label").to_numpy()[order], recipe)
+    del made, batch, buckets, shares, rows
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score(docs: DataFrame, model: BagModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
