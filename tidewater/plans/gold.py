@@ -152,3 +152,19 @@ def transaction_profit(sales: DataFrame, costs: DataFrame, rates: DataFrame) ->
                          unit_cost.alias("unit_cost"), total_cost.alias("total_cost"))
             .withColumn("profit", profit)
             .withColumn("is_loss", F.col("profit") < 0))
+
+
+def sales_with_details(sales: DataFrame, costs: DataFrame, rates: DataFrame, customers: DataFrame,
+                       products: DataFrame) -> DataFrame:
+    """Every sale with its cost, profit, customer and product: the wide table that reports start from.
+
+    Details are NULL where no customer or product matches.  Of several products with one id,
+    the first by name and then category counts, NULL last.
+    """
+    first = F.min(F.struct(F.col("name").isNull(), "name", F.col("category").isNull(), "category"))
+    listed = products.groupBy(F.col("id").alias("product_id")).agg(first.alias("p")).select(
+        "product_id", F.col("p.name").alias("product_name"), "p.category")
+    known = customers.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"), "reference_city", "state")
+    return (transaction_profit(sales, costs, rates).join(known, "client_id", "left").join(listed, "product_id", "left")
+            .select("id", "sale_date", "client_id", "client_name", "reference_city", "state", "product_id", "product_name",
+                    "category", "quantity", "total_amount", "usd_price", "usd_to_brl", "total_cost", "profit"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import coverage, models, publish, quality, reports, silver
+from tidewater.plans import coverage, models, pricing, publish, quality, reports, silver
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import warehouse_root
 from tidewater.sources.store import TableStore
@@ -402,6 +402,28 @@ def similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.similar_products(sim, wh.dim_product)
 
 
+def customer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    pairs = models.customer_product_interactions(wh.fact_sales, wh.dim_product)
+    similar = models.similar_products(models.product_similarity(pairs), wh.dim_product)
+    return models.customer_recommendations(pairs, similar)
+
+
+def next_month_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.next_month_demand(_wh(spark, source_dir).fact_sales)
+
+
+# ------------------------------------------------------------------ pricing
+
+def price_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return pricing.price_review(wh.dim_product, wh.cost_history, wh.dim_exchange_rate)
+
+
+def profit_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.profit_change_drivers(_wh(spark, source_dir).transaction_profit)
+
+
 # --------------------------------------------------------------------- gaps
 
 def dim_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tidewater.plans import silver as silver_layer
 from tidewater.plans.warehouse import Warehouse
 from tidewater.session import shared_folder
 from tidewater.sources.files import write_csv
+from tidewater.sources.raw import read_source_files
 from tidewater.sources.store import TableStore, new_run_id
 
 CRM_CSV_SCHEMA = "full_name string, location string, code bigint, email string"
@@ -86,6 +87,17 @@ def build_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
                                  "layer string, table_name string, row_count bigint")
 
 
+def load_warehouse(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Build the warehouse from the source systems' CSV and JSON files; return its sales with all details.
+
+    See :func:`~tidewater.sources.raw.read_source_files` for the files.  A malformed line
+    stops the load, and nothing is published.
+    """
+    build_warehouse(Warehouse.from_tables(spark, **read_source_files(spark, folder)), store)
+    return gold_layer.sales_with_details(*(store.read("gold", name) for name in (
+        "fact_sales", "fact_costs", "dim_exchange_rate", "dim_customer", "dim_product")))
+
+
 def export_gold_csv(wh: Warehouse, folder: str) -> DataFrame:
     """Write every gold table as a CSV folder with a header and read each back.
 

@@ -3,16 +3,13 @@
 from tidewater.sources.files import (
     flatten_history,
     read_csv_raw,
-    read_csv_skip_blank,
-    read_csv_typed,
     read_json_records,
-    read_rate_series,
     write_csv,
 )
-from tidewater.sources.raw import RAW_TABLES, read_raw
+from tidewater.sources.raw import RAW_TABLES, read_raw, read_source_files
 from tidewater.sources.store import TableStore
 
 __all__ = [
-    "flatten_history", "read_csv_raw", "read_csv_skip_blank", "read_csv_typed", "read_json_records",
-    "read_rate_series", "write_csv", "RAW_TABLES", "read_raw", "TableStore",
+    "flatten_history", "read_csv_raw", "read_json_records",
+    "write_csv", "RAW_TABLES", "read_raw", "read_source_files", "TableStore",
 ]

@@ -6,68 +6,53 @@ never fail or silently change the load; typing happens in the silver layer.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.dates import parse_day_first
+_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "false"}
 
-
-def _text_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
-def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str], skip_blank: bool = False) -> DataFrame:
     """A comma CSV with a header into all-text columns, matched by position.
 
-    ``FAILFAST`` rejects lines with the wrong number of fields, so a shifted
-    line can never load into the wrong columns.
-    """
-    return (spark.read.schema(_text_schema(columns)).options(**_CSV_OPTIONS)
-            .option("mode", "FAILFAST").option("enforceSchema", "true").csv(path))
-
-
-def read_csv_skip_blank(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """As :func:`read_csv_raw`, dropping lines made only of whitespace and commas.
+    An empty field is NULL and a quoted empty field (``""``) an empty text.  A line with too
+    few or too many fields stops the load with an error.  Values may hold line breaks, so a
+    file is read by one task; large inputs should be folders of many files.
 
-    Such lines are short, so the reader runs permissively and keeps the raw
-    line; blank lines are dropped and any other malformed line fails the load.
+    ``skip_blank`` drops lines that hold only white space and commas, however many fields
+    they have.
     """
-    schema = _text_schema(columns).add("_corrupt_record", T.StringType(), True)
-    df = (spark.read.schema(schema).options(**_CSV_OPTIONS)
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-          .csv(path))
-    any_value = F.lit(False)
-    for c in columns:
-        any_value = any_value | F.coalesce(F.col(c).rlike(r"[^\s,]"), F.lit(False))
-    corrupt_blank = F.coalesce(~F.col("_corrupt_record").rlike(r"[^\s,]"), F.lit(False))
-    kept = df.filter(any_value & ~corrupt_blank)
-    bad = F.col("_corrupt_record").isNotNull()
-    checked = kept.withColumn(
-        "_corrupt_record",
-        F.when(bad, F.raise_error(F.concat(F.lit("malformed CSV line: "), F.col("_corrupt_record"))))
-    )
-    return checked.select(*columns)
-
-
-def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV with a header and inferred column types (for exports)."""
-    return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    empty = f"\x01{uuid.uuid4().hex}"  # stands for quoted empty fields while reading
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_malformed"]])
+    rows = (spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue="", emptyValue=empty)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed").csv(path))
+    malformed = F.col("_malformed")
+    if skip_blank:
+        has_text = F.greatest(*[F.coalesce(F.col(c).rlike(r"\S"), F.lit(False)) for c in columns], F.lit(False))
+        rows = rows.filter(F.when(malformed.isNotNull(), malformed.rlike(r"[^\s,]")).otherwise(has_text))
+    # A filter is evaluated whichever columns are read later.  It names a data column too, as
+    # Spark refuses to read the malformed lines alone.
+    line = F.coalesce(malformed, F.col(columns[0]))
+    error = F.raise_error(F.concat(F.lit("malformed CSV line: "), line)).cast("boolean")
+    checked = rows.filter(F.when(malformed.isNotNull(), error).otherwise(True))
+    return checked.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str,
                       multi_line: bool = True) -> DataFrame:
-    """JSON records with a fixed schema.
+    """JSON records with a fixed schema; a malformed record stops the load with an error.
 
     ``multi_line`` reads one top-level array per file (the export format); a
     multi-line file cannot be split, so large exports should be many files
     or JSON Lines (``multi_line=False``).
     """
-    return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+    return (spark.read.schema(schema).option("multiLine", str(multi_line).lower())
+            .option("mode", "FAILFAST").json(path))
 
 
 def flatten_history(df: DataFrame, array_col: str, parents: Sequence[str]) -> DataFrame:
@@ -78,13 +63,6 @@ def flatten_history(df: DataFrame, array_col: str, parents: Sequence[str]) -> Da
     return df.select(*parents, F.inline(array_col))
 
 
-def read_rate_series(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A saved quote feed of ``{data, valor}`` records as ``(date, usd_to_brl)``."""
-    raw = read_json_records(spark, path, "data string, valor string", multi_line)
-    return raw.select(parse_day_first("data").alias("date"),
-                      F.col("valor").try_cast("decimal(10,4)").alias("usd_to_brl"))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header; fields with commas or quotes are quoted.
 

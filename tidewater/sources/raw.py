@@ -1,9 +1,11 @@
-"""The raw inputs as they arrive from the loaders, stored as Parquet."""
+"""The raw inputs: stored as Parquet, or as the CSV and JSON files that the source systems export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.sources.files import read_csv_raw, read_json_records
+
 # The five raw sources of the warehouse.
 RAW_TABLES: tuple[str, ...] = (
     "sales_raw", "crm_customers", "products_raw", "import_costs", "usd_brl_quotes",
@@ -13,3 +15,26 @@ RAW_TABLES: tuple[str, ...] = (
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, ``<folder>/<name>.parquet`` (a file or a folder)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five raw tables from ``<name>.csv`` and ``<name>.json`` in ``folder`` (files or folders).
+
+    Sales and catalogue lines are CSV, where blank sales lines are skipped.  CRM records,
+    import costs and quotes are JSON Lines.
+    """
+    base = folder.rstrip("/")
+    sales = read_csv_raw(spark, f"{base}/sales_raw.csv",
+                         ["id", "id_client", "id_product", "qtd", "total", "sale_date", "ingested_at"], skip_blank=True)
+    schemas = {
+        "crm_customers": "full_name string, location string, code bigint, email string",
+        "import_costs": "product_id bigint, product_name string, category string, "
+                        "historic_data array<struct<start_date: string, usd_price: double>>",
+        "usd_brl_quotes": "data string, valor string",
+    }
+    return {
+        "sales_raw": sales.withColumn("ingested_at", sales["ingested_at"].cast("timestamp")),
+        "products_raw": read_csv_raw(spark, f"{base}/products_raw.csv", ["name", "price", "code", "actual_category"]),
+        **{name: read_json_records(spark, f"{base}/{name}.json", schema, multi_line=False)
+           for name, schema in schemas.items()},
+    }
