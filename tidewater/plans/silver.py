@@ -1,7 +1,7 @@
 """Silver layer: typed, cleaned and deduplicated tables.
 
 Each builder is one projection plus, where the source repeats keys, one
-hash aggregation that keeps a single row per key.  Deduplication uses
+aggregation that keeps a single row per key.  Deduplication uses
 ``max(struct(...))`` inside ``groupBy``: it is combined map-side before the
 shuffle, so a key that is repeated very often still costs one row per task
 instead of landing whole in one task as a window would.
@@ -9,7 +9,7 @@ instead of landing whole in one task as a window would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import parse_day_first, parse_mixed_date
@@ -32,6 +32,17 @@ SILVER_SALES_COLUMNS: tuple[str, ...] = (
 
 # --------------------------------------------------------------------- sales
 
+def _typed_values(prefix: str = "") -> list[Column]:
+    """The typed values of a sales line other than its id, read from its text fields."""
+    return [
+        to_long(f"{prefix}id_client").alias("id_client"),
+        to_long(f"{prefix}id_product").alias("id_product"),
+        to_int(f"{prefix}qtd").alias("qtd"),
+        to_decimal(f"{prefix}total", 10, 2).alias("total"),
+        parse_mixed_date(f"{prefix}sale_date").alias("sale_date"),
+    ]
+
+
 def typed_sales(lines: DataFrame) -> DataFrame:
     """Type sales lines; keeps the raw text beside the typed values.
 
@@ -41,11 +52,7 @@ def typed_sales(lines: DataFrame) -> DataFrame:
     """
     return lines.select(
         to_long("id").alias("id"),
-        to_long("id_client").alias("id_client"),
-        to_long("id_product").alias("id_product"),
-        to_int("qtd").alias("qtd"),
-        to_decimal("total", 10, 2).alias("total"),
-        parse_mixed_date("sale_date").alias("sale_date"),
+        *_typed_values(),
         "ingested_at",
         *[F.col(c).alias(f"raw_{c}") for c in SALES_TEXT_COLUMNS],
     )
@@ -61,14 +68,14 @@ def latest_lines(typed: DataFrame) -> DataFrame:
     Ties on ``ingested_at`` between differing lines go to the line whose raw
     text fields, in column order, are greatest in binary order (NULL lowest).
     The rule is a maximum, so it can be applied again to any union of its
-    results (an incremental merge) and gives the same answer.
+    results (an incremental merge) and gives the same answer.  Only the text
+    is shuffled; the winning line is typed from it afterwards.
     """
     order = ["ingested_at"] + [f"raw_{c}" for c in SALES_TEXT_COLUMNS]
-    payload = [c for c in SILVER_SALES_COLUMNS if c not in ("id", "ingested_at")]
     best = (typed.filter(F.col("id").isNotNull())
             .groupBy("id")
-            .agg(F.max(F.struct(*order, *payload)).alias("best")))
-    return best.select("id", *[F.col(f"best.{c}").alias(c) for c in TYPED_SALES_COLUMNS if c != "id"])
+            .agg(F.max(F.struct(*order)).alias("best")))
+    return best.select("id", "best.*").select("id", *_typed_values("raw_"), *order)
 
 
 def latest_delivery(typed: DataFrame) -> DataFrame:

@@ -315,7 +315,8 @@ class SalesMergeTable:
         before = self._read_buckets({b: current[b] for b in touched if b in current})
 
         merged = latest_lines(before.drop("bucket").unionByName(batch.drop("bucket")))
-        (merged.withColumn("bucket", self._bucket()).write.mode("errorifexists")
+        # a bucket has at most one row per id of its range, so one task can write it as one file
+        (merged.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("errorifexists")
          .partitionBy("bucket").parquet(self._path("data", version, attempt)))
         after = self._read_buckets({b: (version, attempt) for b in touched})
 
