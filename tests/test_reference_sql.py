@@ -31,7 +31,10 @@ def test_job_matches_reference_sql(spark, sf_small, name):
 
 @pytest.mark.parametrize("name", ["transaction_profit", "silver_sales", "silver_customers",
                                   "silver_products", "dim_product", "customer_metrics",
-                                  "duplicate_sale_ids", "price_discrepancies"])
+                                  "duplicate_sale_ids", "price_discrepancies", "orphan_sale_keys",
+                                  "validate_bronze", "validate_silver", "validate_gold", "silent_days",
+                                  "sales_overview", "sales_by_state", "top_reference_cities",
+                                  "category_cardinality_change", "loyal_category_mix"])
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
     folder = data_root() + "/odd"
     if not os.path.isdir(folder):

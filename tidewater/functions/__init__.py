@@ -14,7 +14,6 @@ from tidewater.functions.dates import (
     parse_mixed_date,
 )
 from tidewater.functions.numbers import (
-    round_half_up_double,
     safe_divide,
     to_decimal,
     to_int,
@@ -39,7 +38,7 @@ from tidewater.functions.text import (
 __all__ = [
     "WEEKDAY_NAMES_PT", "MONTH_NAMES_PT", "day_name_pt", "day_of_week_sunday0",
     "month_name_pt", "parse_day_first", "parse_mixed_date",
-    "round_half_up_double", "safe_divide", "to_decimal", "to_int", "to_long",
+    "safe_divide", "to_decimal", "to_int", "to_long",
     "DEFAULT_CATEGORY_RULES", "blank_to_null", "canonical_category", "category_key",
     "collapse_spaced_letters", "is_blank", "location_city", "location_reference_city",
     "location_state", "normalize_location", "parse_money", "profit_class", "repair_email",

@@ -30,13 +30,3 @@ def to_decimal(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
 def safe_divide(numerator: str | Column, denominator: str | Column) -> Column:
     """Division as double that yields NULL instead of failing on zero."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
-
-
-def round_half_up_double(c: str | Column, scale: int) -> Column:
-    """Round half up to ``scale`` places and return a double.
-
-    The value is rounded as a decimal so that exact halves written in
-    decimal (``0.125``) round up rather than by their binary approximation.
-    """
-    c = _col(c)
-    return F.round(c.cast("decimal(38,18)"), scale).cast("double")

@@ -96,12 +96,17 @@ def asof_join_ranked(left: DataFrame, history: DataFrame, by: str | Sequence[str
     return out
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Non-NULL child key values that no parent row carries, with their row counts."""
-    parents = parent.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    keyed = child.filter(F.col(child_key).isNotNull())
-    missing = keyed.join(parents, keyed[child_key] == parents["_pk"], "left_anti")
-    return missing.groupBy(F.col(child_key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
+                null_is_orphan: bool = False) -> DataFrame:
+    """Child key values that no parent row carries, with their row counts.
+
+    NULL keys are left out unless ``null_is_orphan``.  Child rows are counted per key before
+    the join, so a key that dominates the table is one row in it.
+    """
+    rows = child if null_is_orphan else child.filter(F.col(child_key).isNotNull())
+    counted = rows.groupBy(F.col(child_key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+    known = parent.select(F.col(parent_key).alias("key_value")).filter(F.col("key_value").isNotNull()).distinct()
+    return counted.join(known, "key_value", "left_anti")
 
 
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame, on: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Surrogate keys and first-row-per-key."""
+"""Surrogate keys and one row per key."""
 
 from __future__ import annotations
 
@@ -41,11 +41,6 @@ def gap_free_id(df: DataFrame, order: Sequence[Column], id_col: str = "id",
                    .drop("__gf_mid", "__gf_part", "__gf_pos", "__gf_offset")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key in ``order`` (``row_number() = 1``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
 
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is first in ``order`` (ascending, NULL first).

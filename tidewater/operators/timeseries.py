@@ -48,7 +48,8 @@ def densify(totals: DataFrame, keys: Sequence[str], date_col: str, start: DateLi
 def missing_days(spark: SparkSession, days_with_rows: DataFrame, date_col: str,
                  start: DateLike, end: DateLike) -> DataFrame:
     """Calendar days in the range on which ``days_with_rows`` has no row."""
-    seen = days_with_rows.select(F.col(date_col).alias("date")).filter(F.col("date").isNotNull())
+    day = F.col(date_col)
+    seen = days_with_rows.filter(day.between(_date_lit(start), _date_lit(end))).select(day.alias("date")).distinct()
     return date_spine(spark, start, end).join(seen, "date", "left_anti")
 
 

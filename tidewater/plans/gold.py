@@ -23,7 +23,7 @@ from tidewater.functions.text import (
     location_reference_city,
     location_state,
 )
-from tidewater.operators.joins import asof_join
+from tidewater.operators.joins import asof_join, enrich, join_daily_rate, lookup_normalized
 from tidewater.operators.keys import gap_free_id
 from tidewater.operators.timeseries import date_spine, forward_fill
 
@@ -62,14 +62,12 @@ def dim_product(silver_products: DataFrame, mapping: DataFrame) -> DataFrame:
     spellings of a key carry the same label), so the lookup cannot duplicate
     products; a miss or a NULL category is ``Unknown``.
     """
-    labels = (mapping.filter(F.col("raw_category").isNotNull())
-              .select(category_key("raw_category").alias("_key"), "clean_category")
-              .groupBy("_key").agg(F.max("clean_category").alias("_label")))
-    joined = silver_products.join(labels, silver_products["actual_category"] == labels["_key"], "left")
-    return joined.select(
+    labelled = lookup_normalized(silver_products, mapping, "actual_category", category_key("raw_category"),
+                                 "clean_category", "category", UNKNOWN_CATEGORY)
+    return labelled.select(
         F.col("code").alias("id"),
         "name",
-        F.coalesce(F.col("_label"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
+        "category",
         F.col("price").alias("sale_price"),
     )
 
@@ -142,8 +140,7 @@ def transaction_profit(sales: DataFrame, costs: DataFrame, rates: DataFrame) ->
     priced = asof_join(sales, costs.select("product_id", "start_date", "usd_price"),
                        by="product_id", left_on="sale_date", right_on="start_date",
                        values=["usd_price"])
-    rated = priced.join(F.broadcast(rates.select(F.col("date").alias("_rate_date"), "usd_to_brl")),
-                        priced["sale_date"] == F.col("_rate_date"), "left").drop("_rate_date")
+    rated = join_daily_rate(priced, rates, "sale_date")
     usd_brl = F.col("usd_price") * F.col("usd_to_brl")
     unit_cost = F.round(usd_brl, 2).cast("decimal(18,2)")
     total_cost = F.round(usd_brl * F.col("quantity"), 2).cast("decimal(18,2)")
@@ -165,6 +162,8 @@ def sales_with_details(sales: DataFrame, costs: DataFrame, rates: DataFrame, cus
     listed = products.groupBy(F.col("id").alias("product_id")).agg(first.alias("p")).select(
         "product_id", F.col("p.name").alias("product_name"), "p.category")
     known = customers.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"), "reference_city", "state")
-    return (transaction_profit(sales, costs, rates).join(known, "client_id", "left").join(listed, "product_id", "left")
-            .select("id", "sale_date", "client_id", "client_name", "reference_city", "state", "product_id", "product_name",
-                    "category", "quantity", "total_amount", "usd_price", "usd_to_brl", "total_cost", "profit"))
+    detailed = enrich(transaction_profit(sales, costs, rates),
+                      [(known, "client_id", "client_id"), (listed, "product_id", "product_id")])
+    return detailed.select(
+        "id", "sale_date", "client_id", "client_name", "reference_city", "state", "product_id", "product_name",
+        "category", "quantity", "total_amount", "usd_price", "usd_to_brl", "total_cost", "profit")

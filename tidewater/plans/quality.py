@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import DAY_FIRST_DASH_SHAPE, ISO_DATE_SHAPE
 from tidewater.functions.text import REVIEW_NEEDED, UNKNOWN_CATEGORY, blank_to_null
-from tidewater.operators.checks import format_census, parse_failures, validate_layer, value_counts
+from tidewater.operators.checks import (
+    check_not_null,
+    check_unique,
+    compare_cardinality,
+    format_census,
+    parse_failures,
+    table_overview,
+    validate_layer,
+    value_counts,
+)
+from tidewater.operators.joins import orphan_keys
 from tidewater.operators.profiling import (
     approx_quantiles,
     column_profile,
@@ -42,15 +52,12 @@ def sales_overview(sales_raw: DataFrame, silver_sales: DataFrame) -> DataFrame:
     """One-row profile: line counts, date range and total amount range and mean."""
     raw = sales_raw.agg(F.count(F.lit(1)).alias("lines"),
                         F.count_if(is_empty_sales_line()).alias("empty_lines"))
-    s = silver_sales.agg(
-        F.count(F.lit(1)).alias("sales"), F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"), F.min("total").alias("min_total"),
-        F.max("total").alias("max_total"),
-        F.round(F.avg("total"), 2).cast("double").alias("mean_total"))
+    s = table_overview(silver_sales, "sale_date", "total")
+    names = {"rows": "sales", "first_date": "first_date", "last_date": "last_date",
+             "min_value": "min_total", "max_value": "max_total", "mean_value": "mean_total"}
     return raw.select(
         "lines", "empty_lines", F.lit(len(sales_raw.columns)).cast("int").alias("columns"),
-        *[s.select(c).scalar().alias(c)
-          for c in ("sales", "first_date", "last_date", "min_total", "max_total", "mean_total")])
+        *[s.select(metric).scalar().alias(name) for metric, name in names.items()])
 
 
 def sales_column_profile(sales_raw: DataFrame, approximate: bool = False) -> DataFrame:
@@ -149,10 +156,10 @@ def category_review_list(mapping: DataFrame, products_raw: DataFrame) -> DataFra
 def category_cardinality_change(products_raw: DataFrame, silver_products: DataFrame,
                                 dim_product: DataFrame) -> DataFrame:
     """Distinct category values in the raw, silver and gold catalogue."""
-    raw = products_raw.agg(F.count_distinct("actual_category").alias("raw_distinct"))
-    silver = silver_products.agg(F.count_distinct("actual_category")).scalar()
     gold = dim_product.agg(F.count_distinct("category")).scalar()
-    return raw.select("raw_distinct", silver.alias("silver_distinct"), gold.alias("gold_distinct"))
+    return compare_cardinality(products_raw, silver_products, "actual_category").select(
+        F.col("before_distinct").alias("raw_distinct"), F.col("after_distinct").alias("silver_distinct"),
+        gold.alias("gold_distinct"))
 
 
 def same_day_cost_conflicts(silver_costs: DataFrame) -> DataFrame:
@@ -187,10 +194,8 @@ def contact_pattern_check(silver_customers: DataFrame) -> DataFrame:
 def orphan_sale_keys(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Client and product keys used by sales that no dimension knows."""
     def orphans(key: str, dim: DataFrame, kind: str) -> DataFrame:
-        per = fact_sales.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("sales"))
-        known = dim.select(F.col("id").alias("key_value")).filter(F.col("key_value").isNotNull()).distinct()
-        return per.join(known, "key_value", "left_anti").select(F.lit(kind).alias("kind"), "key_value", "sales")
+        return orphan_keys(fact_sales, dim, key, "id").select(
+            F.lit(kind).alias("kind"), "key_value", F.col("rows").alias("sales"))
     return orphans("client_id", dim_customer, "client").unionByName(orphans("product_id", dim_product, "product"))
 
 
@@ -208,17 +213,14 @@ def price_discrepancies(fact_sales: DataFrame, dim_product: DataFrame, tolerance
         "id", "product_id", "quantity", "total_amount", "sale_price", "expected", "difference")
 
 
-def _key_violations(df: DataFrame, key) -> tuple[DataFrame, DataFrame]:
-    nulls = df.agg(F.count_if(key.isNull()).alias("v"))
-    dups = df.filter(key.isNotNull()).groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n")) \
-             .agg(F.count_if(F.col("_n") > 1).alias("v"))
-    return nulls, dups
-
-
 def _count_rows(df: DataFrame):
     return df.agg(F.count(F.lit(1))).scalar()
 
 
+def _orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, null_is_orphan: bool = False):
+    return orphan_keys(child, parent, child_key, parent_key, null_is_orphan).agg(F.sum("rows")).scalar()
+
+
 def validate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
     """Bronze checks: keys present and unique, sales refer to known keys.
 
@@ -228,23 +230,16 @@ def validate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
     customers = bronze["customers_raw"].select(blank_to_null("code").alias("code"))
     products = bronze["products_raw"].select(blank_to_null("code").alias("code"))
 
-    def dup_count(df: DataFrame, key: str):
-        return _count_rows(df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1"))
-
-    def orphan_count(col: str, parent: DataFrame):
-        keys = parent.filter(F.col("code").isNotNull()).select(F.col("code").alias(col)).distinct()
-        return _count_rows(sales.filter(F.col(col).isNotNull()).join(keys, col, "left_anti"))
-
     spark = sales.sparkSession
     checks = [
-        ("sales_raw", "null_id", _count_rows(sales.filter(F.col("id").isNull()))),
-        ("sales_raw", "duplicate_id", dup_count(sales, "id")),
-        ("sales_raw", "orphan_client", orphan_count("id_client", customers)),
-        ("sales_raw", "orphan_product", orphan_count("id_product", products)),
-        ("customers_raw", "null_code", _count_rows(customers.filter(F.col("code").isNull()))),
-        ("customers_raw", "duplicate_code", dup_count(customers, "code")),
-        ("products_raw", "null_code", _count_rows(products.filter(F.col("code").isNull()))),
-        ("products_raw", "duplicate_code", dup_count(products, "code")),
+        ("sales_raw", "null_id", _count_rows(check_not_null(sales, ["id"]))),
+        ("sales_raw", "duplicate_id", _count_rows(check_unique(sales, ["id"]))),
+        ("sales_raw", "orphan_client", _orphan_rows(sales, customers, "id_client", "code")),
+        ("sales_raw", "orphan_product", _orphan_rows(sales, products, "id_product", "code")),
+        ("customers_raw", "null_code", _count_rows(check_not_null(customers, ["code"]))),
+        ("customers_raw", "duplicate_code", _count_rows(check_unique(customers, ["code"]))),
+        ("products_raw", "null_code", _count_rows(check_not_null(products, ["code"]))),
+        ("products_raw", "duplicate_code", _count_rows(check_unique(products, ["code"]))),
     ]
     return validate_layer(spark, checks)
 
@@ -256,28 +251,21 @@ def validate_silver(customers: DataFrame, products: DataFrame, costs: DataFrame,
         F.count_if(F.length(first) == 2).alias("loc"),
         F.count_if(F.col("email").contains("#") | (F.col("email").isNotNull() & ~F.col("email").contains("@")))
         .alias("email"))
-    codes = products.filter(F.col("code").isNotNull()).select("code")
-    dup_codes = codes.groupBy("code").count().filter("count > 1")
     same_day = costs.groupBy("product_id", "start_date").count().filter("count > 1")
-    known_products = codes.distinct().select(F.col("code").alias("product_id"))
-    cost_orphans = costs.select("product_id").distinct().join(known_products, "product_id", "left_anti")
-    known_clients = customers.filter(F.col("code").isNotNull()).select(F.col("code").alias("id_client")).distinct()
+    cost_orphans = orphan_keys(costs, products, "product_id", "code", null_is_orphan=True)
     sales_checks = sales.agg(
         F.count_if(F.col("sale_date").isNull()).alias("null_date"),
         F.count_if((F.col("qtd") <= 0) | (F.col("total") <= 0)).alias("non_positive"))
-    client_orphans = sales.filter(F.col("id_client").isNotNull()).join(known_clients, "id_client", "left_anti")
-    product_orphans = sales.filter(F.col("id_product").isNotNull()).join(
-        known_products.select(F.col("product_id").alias("id_product")), "id_product", "left_anti")
     spark = sales.sparkSession
     checks = [
         ("customers", "location_starts_with_state", cust.select("loc").scalar()),
         ("customers", "bad_email", cust.select("email").scalar()),
-        ("products", "duplicate_code", _count_rows(dup_codes)),
+        ("products", "duplicate_code", _count_rows(check_unique(products, ["code"]))),
         ("costs", "same_day", _count_rows(same_day)),
         ("costs", "orphan_product", _count_rows(cost_orphans)),
         ("sales", "null_date", sales_checks.select("null_date").scalar()),
-        ("sales", "orphan_client", _count_rows(client_orphans)),
-        ("sales", "orphan_product", _count_rows(product_orphans)),
+        ("sales", "orphan_client", _orphan_rows(sales, customers, "id_client", "code")),
+        ("sales", "orphan_product", _orphan_rows(sales, products, "id_product", "code")),
         ("sales", "non_positive", sales_checks.select("non_positive").scalar()),
     ]
     return validate_layer(spark, checks)
@@ -289,27 +277,23 @@ def validate_gold(gold: dict[str, DataFrame], silver_sales: DataFrame) -> DataFr
     fc, fs = gold["fact_costs"], gold["fact_sales"]
 
     def dup_ids(df: DataFrame):
-        return _count_rows(df.filter(F.col("id").isNotNull()).groupBy("id").count().filter("count > 1"))
+        return _count_rows(check_unique(df, ["id"]))
 
     gold_total = fs.agg(F.sum("total_amount")).scalar()
     silver_total = silver_sales.agg(F.sum("total")).scalar()
     mismatch = F.when(~gold_total.eqNullSafe(silver_total), F.lit(1)).otherwise(F.lit(0))
-    clients = dc.select(F.col("id").alias("client_id")).filter(F.col("client_id").isNotNull()).distinct()
-    products = dp.select(F.col("id").alias("product_id")).filter(F.col("product_id").isNotNull()).distinct()
-    orphan_client = fs.join(clients, "client_id", "left_anti")
-    orphan_product = fs.join(products, "product_id", "left_anti")
     spark = fs.sparkSession
     checks = [
         ("dim_customer", "duplicate_id", dup_ids(dc)),
         ("dim_product", "duplicate_id", dup_ids(dp)),
         ("dim_product", "unknown_category",
                    _count_rows(dp.filter(F.col("category").isin(UNKNOWN_CATEGORY, REVIEW_NEEDED)))),
-        ("dim_exchange_rate", "null_rate", _count_rows(dr.filter(F.col("usd_to_brl").isNull()))),
+        ("dim_exchange_rate", "null_rate", _count_rows(check_not_null(dr, ["usd_to_brl"]))),
         ("fact_costs", "duplicate_id", dup_ids(fc)),
         ("fact_sales", "duplicate_id", dup_ids(fs)),
         ("fact_sales", "revenue_mismatch", mismatch),
-        ("fact_sales", "orphan_client", _count_rows(orphan_client)),
-        ("fact_sales", "orphan_product", _count_rows(orphan_product)),
+        ("fact_sales", "orphan_client", _orphan_rows(fs, dc, "client_id", "id", null_is_orphan=True)),
+        ("fact_sales", "orphan_product", _orphan_rows(fs, dp, "product_id", "id", null_is_orphan=True)),
         ("fact_sales", "price_discrepancy", _count_rows(price_discrepancies(fs, dp))),
     ]
     return validate_layer(spark, checks)

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import day_name_pt, day_of_week_sunday0
+from tidewater.functions.numbers import safe_divide
 from tidewater.functions.text import profit_class
+from tidewater.operators.joins import restrict_to_cohort, star_join
 from tidewater.operators.profiling import equal_width_histogram, exact_quantiles
 from tidewater.operators.ranking import rank_all, top_k
-from tidewater.operators.timeseries import date_spine, rolling_mean
+from tidewater.operators.timeseries import date_spine, missing_days, rolling_mean
 
 # The reporting period of the calendar reports.
 PERIOD_START = _dt.date(2023, 1, 1)
@@ -29,11 +31,6 @@ def _decimal_ratio(num, den, num_type: str = "decimal(22,2)", den_type: str = "d
     return F.try_divide(num.cast(num_type), den.cast(den_type))
 
 
-def _ratio(num: str, den: str):
-    """Quotient of two amounts as a double, NULL on a zero divisor."""
-    return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
-
-
 def _percent(num: str, den: str):
     """``num`` in hundredths of ``den``, rounded half up once, to 2 decimals, from exact amounts."""
     steps = F.expr(f"(abs({num}) * 20000 + abs({den})) div nullif(2 * abs({den}), 0)")
@@ -74,7 +71,7 @@ def product_net_profit(txn: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(28,2)").alias("net_profit"),
         F.count(F.lit(1)).alias("sale_count"))
     return agg.select("product_id", "revenue", "net_profit", "sale_count",
-                      _ratio("net_profit", "revenue").alias("margin"),
+                      safe_divide("net_profit", "revenue").alias("margin"),
                       _percent("net_profit", "revenue").alias("margin_pct"))
 
 
@@ -144,10 +141,8 @@ def known_sales(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: Dat
 
     Sum first where possible: a popular product then is one row per customer in the joins.
     """
-    customers = dim_customer.select(F.col("id").alias("client_id")).filter(F.col("client_id").isNotNull())
-    products = dim_product.select(F.col("id").alias("product_id")).filter(F.col("product_id").isNotNull())
-    return (fact_sales.join(customers.distinct(), "client_id", "left_semi")
-            .join(products.distinct(), "product_id", "left_semi"))
+    by_known = restrict_to_cohort(fact_sales, dim_customer.select(F.col("id").alias("client_id")), "client_id")
+    return restrict_to_cohort(by_known, dim_product.select(F.col("id").alias("product_id")), "product_id")
 
 
 def customer_metrics(fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -190,7 +185,7 @@ def loyal_category_mix(fact_sales: DataFrame, dim_customer: DataFrame, dim_produ
                        loyal: DataFrame) -> DataFrame:
     """Units and sales per product category bought by the loyal customers."""
     per_cp = fact_sales.groupBy("client_id", "product_id").agg(F.sum("quantity").alias("u"), F.count(F.lit(1)).alias("n"))
-    sales = known_sales(per_cp.join(loyal.select("client_id").distinct(), "client_id", "left_semi"), dim_customer, dim_product)
+    sales = known_sales(restrict_to_cohort(per_cp, loyal, "client_id"), dim_customer, dim_product)
     per_product = sales.groupBy("product_id").agg(F.sum("u").alias("u"), F.sum("n").alias("n"))
     cats = dim_product.select(F.col("id").alias("product_id"), "category").distinct()
     return per_product.join(cats, "product_id").groupBy("category").agg(
@@ -205,7 +200,7 @@ def customer_profitability(txn: DataFrame) -> DataFrame:
         F.count_if(F.col("profit") < 0).alias("loss_count"),
         F.count(F.lit(1)).alias("transactions"))
     return agg.select("client_id", "revenue", "profit", "loss_count", "transactions",
-                      _ratio("profit", "revenue").alias("margin"),
+                      safe_divide("profit", "revenue").alias("margin"),
                       profit_class("profit").alias("profit_class"))
 
 
@@ -262,16 +257,14 @@ def _per_client(fact_sales: DataFrame) -> DataFrame:
 
 def sales_by_state(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Sale count and revenue per customer state (known customers only)."""
-    joined = _per_client(fact_sales).join(
-        dim_customer.select(F.col("id").alias("client_id"), "state"), "client_id")
+    joined = star_join(_per_client(fact_sales), [(dim_customer.select("id", "state"), "client_id", "id")])
     return joined.groupBy("state").agg(F.sum("n").cast("bigint").alias("sales"),
                                        F.sum("rev").cast("decimal(20,2)").alias("revenue"))
 
 
 def top_reference_cities(fact_sales: DataFrame, dim_customer: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` reference cities with the highest revenue."""
-    joined = _per_client(fact_sales).join(
-        dim_customer.select(F.col("id").alias("client_id"), "reference_city"), "client_id")
+    joined = star_join(_per_client(fact_sales), [(dim_customer.select("id", "reference_city"), "client_id", "id")])
     per_city = joined.filter(F.col("reference_city").isNotNull()).groupBy("reference_city").agg(
         F.sum("n").cast("bigint").alias("sales"), F.sum("rev").cast("decimal(20,2)").alias("revenue"))
     best = top_k(per_city, [F.col("revenue").desc_nulls_last(), F.col("reference_city").asc()], k)
@@ -373,8 +366,8 @@ def weekday_bias(spark: SparkSession, fact_sales: DataFrame, start=PERIOD_START,
 
 def silent_days(spark: SparkSession, fact_sales: DataFrame, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Calendar days in the period with no sale at all."""
-    days = daily_revenue(spark, fact_sales, start, end).filter(~F.col("has_sales"))
-    return days.select("date", F.col("day_of_week").cast("int").alias("day_of_week"), "day_name")
+    return missing_days(spark, fact_sales, "sale_date", start, end).select(
+        "date", day_of_week_sunday0("date").cast("int").alias("day_of_week"), day_name_pt("date").alias("day_name"))
 
 
 def daily_rolling_means(daily: DataFrame) -> DataFrame:
@@ -406,7 +399,7 @@ def monthly_kpis(txn: DataFrame, dim_product: DataFrame) -> DataFrame:
     return agg.select("year", "month", "category", "revenue",
                       (F.col("revenue") - F.col("profit")).cast("decimal(29,2)").alias("cost"),
                       "profit",
-                      _ratio("profit", "revenue").alias("margin"))
+                      safe_divide("profit", "revenue").alias("margin"))
 
 
 # The groupings of :func:`kpi_summary`, by level name: the dashboard's overall
@@ -463,7 +456,7 @@ def kpi_summary(txn: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
         label.alias("level"), F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
         "category", "state", "sales", "revenue",
         (F.col("revenue") - F.col("profit")).cast("decimal(29,2)").alias("cost"), "profit",
-        _ratio("profit", "revenue").alias("margin"))
+        safe_divide("profit", "revenue").alias("margin"))
 
 
 # ------------------------------------------------------------------ catalogue
