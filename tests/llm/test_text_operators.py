@@ -216,6 +216,14 @@ def test_tagger_gradient_and_personal_data(spark):
     assert got[6].spans == ""
 
 
+def test_tagger_learns_from_each_window_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(SequenceTagger, "fit", lambda self, windows, labels: seen.append(windows))
+    rows = ["write to copy@example.org or call +44 20 7946 0000"] * 200 + [f"host {i} is 10.0.0.{i}" for i in range(40)]
+    personal_data.learn_tagger(spark.createDataFrame([(t,) for t in rows], "text string"), max_windows=41)
+    assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == 41
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     pages = [("http://A.Bad.org/x/1", ""), ("http://alias.net/1#top", link.format("https://a.bad.org/x/1/")),

@@ -115,6 +115,7 @@ def find_spans(texts: list[str], tagger: SequenceTagger) -> list[tuple[list[Span
 def learn_tagger(docs: DataFrame, text_col: str = "text", max_rows: int = 30_000, max_windows: int = 4000) -> SequenceTagger:
     """Train the tagger on windows of a sample of ``max_rows`` rows, labelled by the patterns.
 
+    A window counts once, however many copies of a text there are.
     A sample without any digit or "@" leaves the tagger untrained; it then labels nothing.
     """
     width = CORE + 2 * MARGIN
@@ -134,7 +135,8 @@ def learn_tagger(docs: DataFrame, text_col: str = "text", max_rows: int = 30_000
             yield pa.RecordBatch.from_arrays([pa.array(chars, pa.binary()), pa.array(labels, pa.binary())], ["chars", "labels"])
 
     sample = bounded_sample(docs.select(F.col(f"`{text_col}`").cast("string")), max_rows)
-    rows = sample.mapInArrow(each, "chars binary, labels binary").orderBy(F.xxhash64("chars"), "chars").limit(max_windows).collect()
+    windows = sample.mapInArrow(each, "chars binary, labels binary").groupBy("chars").agg(F.max("labels").alias("labels"))
+    rows = windows.orderBy(F.xxhash64("chars"), "chars").limit(max_windows).collect()
     tagger = SequenceTagger(len(KINDS) + 1)
     if not rows:
         tagger.weights["bias"][0] = 1e3
