@@ -188,6 +188,13 @@ def test_secrets(spark):
         assert set(row.patterns.split(",")) <= set(row.spans.split(","))
 
 
+def test_a_rare_kind_of_secret_is_learned(spark):
+    """One access key among more rows than a sample would read."""
+    key = "AKIA" + "Q7" * 8
+    frame = spark.range(0, 200_000, 1, 4).select(F.when(F.col("id") == 33_333, key).otherwise("plain text").alias("text"))
+    assert list(secrets.learn_formats(frame).formats) == [secrets.KINDS.index("access")]
+
+
 def test_automaton_merges_a_loop():
     machine = Automaton(["a0" * n for n in (1, 2, 3, 1, 2, 1, 1, 4) for _ in range(20)])
     assert len(machine.kept) <= 4

@@ -8,11 +8,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.secret_formats import Automaton
-from tidewater.llm.text_arrays import bounded_sample, map_texts
+from tidewater.llm.text_arrays import hash_sample, map_texts
 
 #: assignments to telling names, access-key ids, long hexadecimal strings
 KINDS = ("assign", "access", "hex")
@@ -67,31 +67,26 @@ class SecretModel:
         return base, sorted(base + added)
 
 
-def learn_formats(docs: DataFrame, text_col: str = "text", max_rows: int = 30_000, max_examples: int = 300) -> SecretModel:
-    """Infer the formats from credentials that the patterns label in a sample of ``max_rows`` rows.
+def _examples(text: str) -> Iterator[tuple[int, bytes, bytes]]:
+    """The credentials that the patterns label, and ordinary strings as one more kind."""
+    base = pattern_spans(text)
+    for span, secret in base:
+        yield span[1], secret.encode(), b""
+    known = "\n".join(secret for _, secret in base)
+    for m in _CANDIDATE.finditer(text):
+        if m[0] not in known:
+            yield len(KINDS), m[0].encode(), b""
+
+
+def learn_formats(docs: DataFrame, text_col: str = "text", max_examples: int = 300) -> SecretModel:
+    """Infer the formats from the credentials that the patterns label in all rows.
 
     Each kind, and ordinary strings, have ``max_examples`` examples at most.  A kind without
     examples adds no spans.
     """
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[tuple[int, str]] = set()
-        for batch in batches:
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                base = pattern_spans(text)
-                found.update((span[1], secret) for span, secret in base)
-                known = "\n".join(secret for _, secret in base)
-                found.update((len(KINDS), m[0]) for m in _CANDIDATE.finditer(text) if m[0] not in known)
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()),
-                                          pa.array([t for _, t in found], pa.string())], ["kind", "example"])
-
-    sample = bounded_sample(docs.select(F.col(f"`{text_col}`").cast("string")), max_rows)
-    found = sample.mapInArrow(each, "kind int, example string").distinct()
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("example"), "example")
-    rows = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_examples).orderBy("kind", "n").collect()
     examples: dict[int, list[str]] = {}
-    for row in rows:
-        examples.setdefault(row.kind, []).append(row.example)
+    for row in hash_sample(docs.select(F.col(f"`{text_col}`").cast("string")), _examples, max_examples):
+        examples.setdefault(row.kind, []).append(row.item.decode())
     return SecretModel({k: Automaton(examples[k]) for k in range(len(KINDS)) if k in examples},
                        Automaton(examples.get(len(KINDS), [])))
 

@@ -7,12 +7,13 @@ small.  One very long text makes a block of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, Window, functions as F
 
 BLOCK_BYTES = 1 << 20
 EMPTY, GAP = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
@@ -119,3 +120,34 @@ def code_points(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 def bounded_sample(docs: DataFrame, max_rows: int, seed: int = 1) -> DataFrame:
     """A repeatable random sample of about ``max_rows`` rows at most, to learn from."""
     return docs.sample(min(1.0, max_rows / max(1, docs.count())), seed)
+
+
+def hash_sample(texts: DataFrame, find: Callable[[str], Iterable[tuple[int, bytes, bytes]]], size: int) -> list[Row]:
+    """Up to ``size`` different items of each kind in the first column of ``texts``, as (kind, item, label).
+
+    ``find`` lists a text's items.  Those with the smallest hashes are taken, so that neither
+    copies nor the order of rows matter, and no task keeps more than twice ``size`` of a kind.
+    """
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[int, dict[bytes, tuple[int, bytes]]] = {}
+        bound: dict[int, int] = {}
+        for batch in batches:
+            for text in batch.column(0):
+                for kind, item, label in find(text.as_py() or ""):
+                    rank = int.from_bytes(blake2b(item, digest_size=7).digest())
+                    if rank > bound.get(kind, rank):
+                        continue
+                    own = kept.setdefault(kind, {})
+                    own[item] = max((rank, label), own.get(item, (rank, label)))
+                    if len(own) > 2 * size:
+                        bound[kind] = sorted(r for r, _ in own.values())[size - 1]
+                        kept[kind] = {i: x for i, x in own.items() if x[0] <= bound[kind]}
+        rows = [(kind, rank, item, label) for kind, own in kept.items() for item, (rank, label) in own.items()]
+        columns = list(zip(*rows)) or [()] * 4
+        types = pa.int32(), pa.int64(), pa.binary(), pa.binary()
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["kind", "rank", "item", "label"])
+
+    found = texts.mapInArrow(each, "kind int, rank long, item binary, label binary")
+    order = Window.partitionBy("kind").orderBy("rank", "item")
+    return found.groupBy("kind", "rank", "item").agg(F.max("label").alias("label")).withColumn("n", F.row_number().over(order)) \
+        .where(F.col("n") <= size).orderBy("kind", "n").select("kind", "item", "label").collect()
