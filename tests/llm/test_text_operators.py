@@ -195,6 +195,16 @@ def test_a_rare_kind_of_secret_is_learned(spark):
     assert list(secrets.learn_formats(frame).formats) == [secrets.KINDS.index("access")]
 
 
+def test_short_and_dotted_secrets_beside_other_names():
+    rng = random.Random(5)
+    codes = ["".join(rng.choice("0123456789abcdef") for _ in range(12)) for _ in range(80)]
+    dotted = [".".join((c[:4], c[4:8], c[8:])) for c in codes]
+    model = secrets.SecretModel({0: Automaton(codes[1:40] + dotted[1:40])}, Automaton(["extraordinarily", "www.example.org"] * 20))
+    for asked in (codes[0], dotted[0]):
+        assert model.spans(f"sesame: {asked}. Extraordinarily so.") == ([], [(8, 0, 8 + len(asked))])
+    assert model.spans(f"sesame={codes[0]}") == ([], [(7, 0, 19)])
+
+
 def test_automaton_merges_a_loop():
     machine = Automaton(["a0" * n for n in (1, 2, 3, 1, 2, 1, 1, 4) for _ in range(20)])
     assert len(machine.kept) <= 4

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +22,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: whatever may be a credential by its characters and length
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: whatever may be assigned as a credential by its characters and length, without the full stop of a sentence
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]")
+#: what may be one by itself where a name, or other text, is joined to it by "=" or "."
+_PART = re.compile(r"[A-Za-z0-9+/_-]{12,}=*")
 
 #: log-likelihood per character of a random string of candidate characters
 RANDOM = -math.log(66)
@@ -57,13 +61,18 @@ class SecretModel:
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
         """Pattern spans, and all spans: candidates that touch a pattern span add nothing."""
         base = [s for s, _ in pattern_spans(text)]
-        added, at, reach = [], 0, 0
+        starts, reach = [s[0] for s in base], list(accumulate((s[2] for s in base), max))
+
+        def explained(start: int, found: str) -> list[Span]:
+            before = bisect_left(starts, start + len(found))
+            if before and reach[before - 1] > start or (kind := self.kind(found)) is None:
+                return []
+            return [(start, kind, start + len(found))]
+
+        added = []
         for m in _CANDIDATE.finditer(text):
-            while at < len(base) and base[at][0] < m.end():
-                reach = max(reach, base[at][2])
-                at += 1
-            if reach <= m.start() and (kind := self.kind(m[0])) is not None:
-                added.append((m.start(), kind, m.end()))
+            added += explained(m.start(), m[0]) or [
+                s for p in _PART.finditer(m[0]) if p[0] != m[0] for s in explained(m.start() + p.start(), p[0])]
         return base, sorted(base + added)
 
 
