@@ -254,3 +254,18 @@ def test_url_rules_and_aliases(spark):
     assert (got[0].host, got[0].path, got[0].rule) == ("a.bad.org", "/x/1", "bad.org/x/")
     assert [(got[i].host, got[i].path, got[i].rule) for i in (5, 6, 7)] == [("bad.org", "", None), ("", "", None), ("", "", None)]
     assert not url_rules.judge_pages(frame.limit(0), rules).count()
+
+
+def test_relative_links_make_aliases(spark):
+    cases = [("http://a.net/d/e/p.html", "next.html", "http://a.net/d/e/next.html"), ("http://b.net/d/e/p", "../x", "http://b.net/d/x"),
+             ("http://c.net/d/p?id=1", "?id=2", "http://c.net/d/p?id=2"), ("http://d.net", "./x/../../y#top", "http://d.net/y"),
+             ("http://e.net/d/p", "go?to=http://f.net/", "http://e.net/d/go?to=http://f.net/"), ("http://g.net/d/p", "/x/./y", "http://g.net/x/y")]
+    alone = [("http://h.net/p?id=1", "#top", "http://h.net/p"), ("http://i.net/d/p", "mailto:x", "http://i.net/d/mailto:x")]
+    pages = [(url, f'<meta http-equiv="refresh" content="0; url={link}">') for url, link, _ in cases + alone]
+    pages += [(target, "") for *_, target in cases + alone]
+    rules = spark.createDataFrame([("b.net", "/d/x", "block")], "host string, path string, verdict string")
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r for r in url_rules.judge_pages(frame, rules).collect()}
+    half = len(pages) // 2
+    assert [got[i].alias_group == got[i + half].alias_group for i in range(half)] == [True] * len(cases) + [False] * len(alone)
+    assert {i for i in got if got[i].verdict == "block"} == {1, 1 + half}

@@ -44,12 +44,25 @@ def normal_form(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""), F.regexp_replace(query, "[?&]$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with "/", with its "." and ".." steps taken."""
+    def walk(done: Column, step: Column) -> Column:
+        back = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(step == "..", back).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), walk), "/")
+
+
 def _target(html: Column, pattern: str, url: Column) -> Column:
-    """The address that a link in the page names, made absolute; NULL if there is none."""
+    """The address that a link in the page names, made absolute; NULL if there is none or it stays on the page."""
     link = F.regexp_extract(html, pattern, 1)
-    scheme = F.regexp_extract(url, "^[^:]*:", 0)
-    return F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(scheme, link)) \
-        .when(link.startswith("/"), F.concat(scheme, F.lit("//"), host_of(url), link))
+    scheme, own = F.regexp_extract(url, "^[^:]*:", 0), path_of(url)
+    named = F.regexp_extract(link, "^[^?#]*", 0)
+    folder = F.concat(F.regexp_extract(own, "(?s)^(.*)/", 1), F.lit("/"))
+    path = F.when(named == "", own).when(named.startswith("/"), _without_dots(named)).otherwise(_without_dots(F.concat(folder, named)))
+    relative = F.concat(scheme, F.lit("//"), host_of(url), path, F.substring(link, F.length(named) + 1, F.length(link)))
+    return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link).when(link.startswith("//"), F.concat(scheme, link)) \
+        .when(~link.rlike("^(#|$|[A-Za-z][A-Za-z0-9+.-]*:)"), relative)
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
