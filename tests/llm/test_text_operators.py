@@ -241,6 +241,18 @@ def test_tagger_learns_from_each_window_once(spark, monkeypatch):
     assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == 41
 
 
+def test_tagger_reads_text_without_digits():
+    class Marker:
+        """Takes every "z" and bracket for a part of an e-mail address."""
+        def decode(self, windows):
+            return np.isin(windows, [ord(c) for c in "z()"]).astype(np.uint8)
+
+    text = "plain words " * 40 + "zz(zz)zz(zz)zz" + " and more" * 40
+    assert personal_data.find_spans(["", text], Marker()) == [([], []), ([], [(480, 0, 494)])]
+    across = "a" * 250 + "z" * 600
+    assert personal_data.find_spans([across], Marker()) == [([], [(250, 0, 850)])]
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link href="{}" rel="canonical">'
     pages = [("http://A.Bad.org/x/1", ""), ("http://alias.net/1#top", link.format("https://a.bad.org/x/1/")),

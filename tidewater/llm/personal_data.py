@@ -1,8 +1,7 @@
 """Find personal data in texts: by exact patterns, and by a tagger that learned from spans.
 
-The tagger reads overlapping windows.  Each character takes its label from the window in
-whose middle part it lies, so a span may run over any number of windows.  All four kinds
-have a digit or an "@"; windows without either are left out, as no span can lie in them.
+The tagger reads the whole text in overlapping windows.  Each character takes its label from
+the window in whose middle part it lies, so a span may run over any number of windows.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.sequence_tagger import OTHER, PAD, SequenceTagger
-from tidewater.llm.text_arrays import bounded_sample, map_texts
+from tidewater.llm.text_arrays import bounded_sample, hash_sample, map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 # A run that leads to no match is passed over whole: no later start in it could match.
@@ -25,8 +24,9 @@ _IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
-_TELLING = re.compile(r"[0-9@]")
-CORE, MARGIN = 64, 24
+_TELLING, _TELLING_BYTES = re.compile(r"[0-9@]"), re.compile(rb"[0-9@]")
+#: characters in the middle part of a window, when decoding and when learning, and on either side of it
+CORE, LEARNED, MARGIN = 256, 64, 24
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -53,34 +53,28 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def telling_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that hold a digit or "@": where their middle parts start, and their characters."""
-    marks = np.array([m.start() for m in _TELLING.finditer(text)], dtype=np.int64)
-    near = np.unique(np.concatenate([(marks + d) // CORE for d in (-MARGIN, 0, MARGIN)]))
-    starts = near[(near >= 0) & (near * CORE < len(text))] * CORE
-    windows = np.full((len(starts), CORE + 2 * MARGIN), PAD, dtype=np.int64)
-    for row, start in zip(windows, starts):
-        low = max(0, start - MARGIN)
-        part = np.frombuffer(text[low:start + CORE + MARGIN].encode("utf-32-le"), dtype=np.uint32)
-        row[low - start + MARGIN:low - start + MARGIN + len(part)] = np.minimum(part, OTHER)
-    return starts, windows
+def text_windows(text: str, core: int = CORE) -> np.ndarray:
+    """The characters of a text's windows, one window a row; their middle parts follow one another."""
+    padded = np.full(-(-max(1, len(text)) // core) * core + 2 * MARGIN, PAD, dtype=np.uint8)
+    padded[MARGIN:MARGIN + len(text)] = np.minimum(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32), OTHER)
+    return np.lib.stride_tricks.sliding_window_view(padded, core + 2 * MARGIN)[::core]
 
 
-def _add_spans(text: str, starts: np.ndarray, labels: np.ndarray, base: list[Span]) -> list[Span]:
+def _add_spans(text: str, labels: np.ndarray, base: list[Span]) -> list[Span]:
     """Join the windows' labels to spans over the whole text; those that touch a base span add nothing."""
-    place = (starts[:, None] + np.arange(CORE)).ravel()
-    label = labels[:, MARGIN:MARGIN + CORE].ravel()
-    place, label = place[label > 0], label[label > 0]
+    label = labels[:, MARGIN:MARGIN + CORE].ravel()[:len(text)].astype(np.int64)
+    place = np.flatnonzero(label)
+    label = label[place]
     opens = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(label, prepend=0) != 0))
     added, at, reach = [], 0, 0
     for a, b in zip(opens, np.append(opens[1:], len(place)) - 1):
-        low, high = int(place[a]), min(int(place[b]) + 1, len(text))
+        low, high = int(place[a]), int(place[b]) + 1
         part = text[low:high]
         low, high = low + len(part) - len(part.lstrip()), high - len(part) + len(part.rstrip())
         while at < len(base) and base[at][0] < high:
             reach = max(reach, base[at][2])
             at += 1
-        if high - low >= 7 and reach <= low and _TELLING.search(text, low, high):
+        if high - low >= 7 and reach <= low:
             added.append((low, int(label[a]) - 1, high))
     return added
 
@@ -88,22 +82,22 @@ def _add_spans(text: str, starts: np.ndarray, labels: np.ndarray, base: list[Spa
 def find_spans(texts: list[str], tagger: SequenceTagger) -> list[tuple[list[Span], list[Span]]]:
     """Pattern spans, and all spans, of every text; the windows of many texts are tagged together."""
     out: list[tuple[list[Span], list[Span]]] = []
-    queue: list[tuple[int, np.ndarray, np.ndarray]] = []
+    queue: list[tuple[int, np.ndarray]] = []
 
     def tag() -> None:
         if queue:
-            labels = tagger.decode(np.concatenate([w for *_, w in queue]))
-            for i, starts, _ in queue:
-                own, labels = labels[:len(starts)], labels[len(starts):]
-                out[i] = out[i][0], sorted(out[i][0] + _add_spans(texts[i], starts, own, out[i][0]))
+            labels = tagger.decode(np.concatenate([w for _, w in queue]))
+            for i, windows in queue:
+                own, labels = labels[:len(windows)], labels[len(windows):]
+                out[i] = out[i][0], sorted(out[i][0] + _add_spans(texts[i], own, out[i][0]))
             queue.clear()
 
     waiting = 0
     for i, text in enumerate(texts):
         base = pattern_spans(text)
         out.append((base, base))
-        if _TELLING.search(text):
-            queue.append((i, *telling_windows(text)))
+        if text:
+            queue.append((i, text_windows(text)))
             waiting += len(queue[-1][1])
         if waiting > 5000:
             tag()
@@ -112,35 +106,32 @@ def find_spans(texts: list[str], tagger: SequenceTagger) -> list[tuple[list[Span
     return out
 
 
+def _labelled_windows(text: str) -> Iterator[tuple[int, bytes, bytes]]:
+    """Windows with the labels that the patterns give; those with a digit or "@" are kind 1, others kind 0."""
+    windows = text_windows(text, LEARNED)
+    labels = np.zeros(len(windows) * LEARNED + 2 * MARGIN, dtype=np.uint8)
+    for start, kind, end in pattern_spans(text):
+        labels[start + MARGIN:end + MARGIN] = kind + 1
+    for i, window in enumerate(windows if text else ()):
+        chars = window.tobytes()
+        yield int(_TELLING_BYTES.search(chars) is not None), chars, labels[i * LEARNED:i * LEARNED + len(window)].tobytes()
+
+
 def learn_tagger(docs: DataFrame, text_col: str = "text", max_rows: int = 30_000, max_windows: int = 4000) -> SequenceTagger:
     """Train the tagger on windows of a sample of ``max_rows`` rows, labelled by the patterns.
 
-    A window counts once, however many copies of a text there are.
-    A sample without any digit or "@" leaves the tagger untrained; it then labels nothing.
+    Up to ``max_windows`` windows have a digit or "@", and as many have neither, to learn what
+    ordinary text is.  A window counts once, however many copies of a text there are.  A sample
+    without any digit or "@" leaves the tagger untrained; it then labels nothing.
     """
-    width = CORE + 2 * MARGIN
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chars, labels = [], []
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                if _TELLING.search(text):
-                    starts, windows = telling_windows(text)
-                    kinds = np.zeros(len(text) + 2 * width, dtype=np.uint8)
-                    for start, kind, end in pattern_spans(text):
-                        kinds[start + MARGIN:end + MARGIN] = kind + 1
-                    chars += [w.astype(np.uint8).tobytes() for w in windows]
-                    labels += [kinds[s:s + width].tobytes() for s in starts]
-            yield pa.RecordBatch.from_arrays([pa.array(chars, pa.binary()), pa.array(labels, pa.binary())], ["chars", "labels"])
-
     sample = bounded_sample(docs.select(F.col(f"`{text_col}`").cast("string")), max_rows)
-    windows = sample.mapInArrow(each, "chars binary, labels binary").groupBy("chars").agg(F.max("labels").alias("labels"))
-    rows = windows.orderBy(F.xxhash64("chars"), "chars").limit(max_windows).collect()
+    rows = hash_sample(sample, _labelled_windows, max_windows)
     tagger = SequenceTagger(len(KINDS) + 1)
-    if not rows:
+    if not any(r.kind for r in rows):
         tagger.weights["bias"][0] = 1e3
-    tagger.fit(*(np.frombuffer(b"".join(r[k] for r in rows), dtype=np.uint8).reshape(-1, width).astype(np.int64) for k in (0, 1)))
+        return tagger
+    tagger.fit(*(np.frombuffer(b"".join(r[k] for r in rows), dtype=np.uint8).reshape(len(rows), -1).astype(np.int64)
+                 for k in ("item", "label")))
     return tagger
 
 

@@ -11,6 +11,7 @@ import numpy as np
 
 CHARACTERS = 130  # ASCII, one for every other character, one for padding
 OTHER, PAD = 128, 129
+DECODED = 1000  # windows decoded at once, so that their numbers stay in cache
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -55,18 +56,52 @@ class SequenceTagger:
         both = np.concatenate((ahead, back[::-1]), axis=2)
         return both @ self.weights["out"] + self.weights["bias"], both, [kept_ahead, kept_back]
 
+    def _outputs(self, chars: np.ndarray, way: int) -> np.ndarray:
+        """What ``_read`` outputs, without what only the gradient needs."""
+        u, n = self.units, chars.shape[1]
+        half = np.repeat(np.float32([0.5, 1]), [3 * u, u])  # a sigmoid is a tanh of half the value
+        given, rec = (np.ascontiguousarray((self.weights[k][way] * half).T) for k in ("in", "rec"))
+        out = memory = np.zeros((u, n), dtype=np.float32)
+        outs = np.empty((len(chars), u, n), dtype=np.float32)
+        for t, now in enumerate(chars):
+            gates = rec @ out
+            gates += np.take(given, now, axis=1, mode="clip")
+            np.tanh(gates, out=gates)
+            opened = gates[:3 * u]
+            opened += 1
+            opened *= 0.5
+            memory = opened[u:2 * u] * memory
+            memory += opened[:u] * gates[3 * u:]
+            out = np.tanh(memory, out=outs[t])
+            out *= opened[2 * u:]
+        return outs
+
     def decode(self, windows: np.ndarray) -> np.ndarray:
         """The best label path of every window, one window a row."""
-        scores = self._scores(windows.T)[0]
-        value, came = scores[0] + self.weights["first"], []
-        for now in scores[1:]:
-            paths = value[:, :, None] + self.weights["move"]
-            came.append(paths.argmax(axis=1))
-            value = paths.max(axis=1) + now
-        path = [value.argmax(axis=1)]
-        for step in reversed(came):
-            path.append(step[np.arange(len(windows)), path[-1]])
-        return np.stack(path[::-1], axis=1)
+        paths = np.zeros(windows.shape, dtype=np.uint8)
+        for at in range(0, len(windows), DECODED):
+            paths[at:at + DECODED] = self._decode(np.ascontiguousarray(windows[at:at + DECODED].T, dtype=np.int64))
+        return paths
+
+    def _decode(self, chars: np.ndarray) -> np.ndarray:
+        weight, move = self.weights["out"].T, self.weights["move"]
+        scores = weight[:, :self.units] @ self._outputs(chars, 0)
+        scores += weight[:, self.units:] @ self._outputs(chars[::-1], 1)[::-1]
+        scores += self.weights["bias"][:, None]
+        scores[0] += self.weights["first"][:, None]
+        # Each labelled character changes two moves at most.  Where none can make up for them, "nothing" is best throughout.
+        gain = 2 * max(0.0, float((move - move[0, 0]).max()))
+        open_ = np.flatnonzero((scores[:, 1:].max(axis=1) + gain >= scores[:, 0]).any(axis=0))
+        paths = np.zeros(chars.shape[::-1], dtype=np.uint8)
+        values = np.ascontiguousarray(scores[:, :, open_])
+        for before, now in zip(values, values[1:]):
+            now += (before[:, None] + move[:, :, None]).max(axis=0)
+        best = values[-1].argmax(axis=0)
+        paths[open_, -1] = best
+        for t in range(len(values) - 2, -1, -1):
+            best = (values[t] + move[:, best]).argmax(axis=0)
+            paths[open_, t] = best
+        return paths
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the label paths, and its slope in every weight."""
