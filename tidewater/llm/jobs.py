@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, exact_duplicates, languages, near_duplicates, personal_data, pieces, quality, secrets, toxicity, url_rules
+from tidewater.llm import (decontamination, exact_duplicates, languages, near_duplicates, periodic_runs, personal_data, pieces,
+                           quality, secrets, toxicity, url_rules, warc)
+from tidewater.session import shared_folder
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -95,3 +98,23 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the rules for its address and for the addresses it is an alias of."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_pages(_read(spark, folder, "pages"), rules)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives in the shared folder, and list the captures read back from them."""
+    archives = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_read(spark, folder, "pages"), archives)
+    return warc.page_captures(warc.assemble_captures(warc.read_records(spark, archives)))
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the one with most repeats, and digests of the runs and of what is left."""
+    found = periodic_runs.find_repeats(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("first"), (-r["period"]).alias("shortest"), r.alias("run"))))
+    return found.withColumn("best", best["run"]).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

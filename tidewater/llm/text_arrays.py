@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window, functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
 EMPTY, GAP = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
@@ -96,7 +97,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
     ``schema`` lists after the id.  Only the two columns are sent to Python, whatever else
     ``docs`` has.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
