@@ -9,13 +9,14 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import (decontamination, exact_duplicates, languages, near_duplicates, personal_data, pieces, quality,
+from tidewater.llm import (decontamination, embedding_bag, exact_duplicates, languages, near_duplicates, personal_data, pieces, quality,
                            secrets, toxicity, url_rules)
 from tidewater.llm.components import connected_components
 from tidewater.llm.fm_index import FMIndex
@@ -281,3 +282,63 @@ def test_relative_links_make_aliases(spark):
     half = len(pages) // 2
     assert [got[i].alias_group == got[i + half].alias_group for i in range(half)] == [True] * len(cases) + [False] * len(alone)
     assert {i for i in got if got[i].verdict == "block"} == {1, 1 + half}
+
+
+def test_links_with_character_references_make_aliases(spark):
+    links = {"a": '<link rel="canonical" href="http://x.net/p?a=1&amp;b=2">', "b": '<meta http-equiv="refresh" content="0; url=http://x.net/p?a=1&#38;b=2">',
+             "c": '<link rel="canonical" href="http://x.net/p?a=1&#x26;b=2">', "d": '<link rel="canonical" href="http://x.net/p?a=1&b=2">'}
+    pages = [(f"http://{host}.net/", html) for host, html in links.items()] + [("http://x.net/p?a=1&b=2", "")]
+    rules = spark.createDataFrame([("x.net", "/p", "block")], "host string, path string, verdict string")
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.verdict for r in url_rules.judge_pages(frame, rules).collect()} == {"block"}
+
+
+def test_unescape(spark):
+    cases = {"a&amp;b": "a&b", "&amp;lt;": "&lt;", "x&#233;&#x1F642;": "xé\U0001F642", "&": "&", "a&b&": "a&b&", "&#xD800;&#9999999;": "&#xD800;&#9999999;",
+             "&bogus;": "&bogus;", "": "", "plain": "plain"}
+    frame = spark.createDataFrame([(c,) for c in cases], "text string")
+    assert {r[0]: r[1] for r in frame.select("text", url_rules.unescape(F.col("text"))).collect()} == cases
+
+
+def test_long_runs_of_dots_take_linear_time():
+    model = secrets.SecretModel({}, Automaton(["extraordinarily"]))
+    start = time.perf_counter()
+    assert model.spans("." * 1_000_000) == ([], [])
+    assert time.perf_counter() - start < 1
+    assert [c for _, c in secrets.candidates("see abcdefghijkl... and abcdefghijk. or a.b.c.d.e.f.g.")] == ["abcdefghijkl", "a.b.c.d.e.f.g"]
+
+
+def test_passages_that_cuts_bring_together_go_too():
+    windows = decontamination.build_windows([(1, "left right")])
+    text = "left " * 1200 + "right " * 1200
+    assert [t.split() for t in decontamination.remove_spans(pa.array([text, None, "right left"]), windows)] == [[], [], ["right", "left"]]
+
+
+def test_few_unique_texts_are_shuffled(spark):
+    """The share of unique rows taken for copies: 1 in 32 shares its position, and 1 in 100 passes the filter by chance."""
+    rows = spark.range(40_000).select("id", F.xxhash64("id").alias("text_hash"))
+    rows = rows.unionByName(rows.where("id < 400"))
+    for options in ({}, {"filter_bytes": 1500}):  # in one filter, and in several slices of it
+        marked = exact_duplicates.mark_repeated(rows, **options)
+        found = {r.copied: r for r in marked.groupBy((F.col("id") < 400).alias("copied")).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("repeated").alias("suspected")).collect()}
+        assert found[True].suspected == found[True].n == 800
+        assert found[False].n == 39_600 and 0.02 < found[False].suspected / 39_600 < 0.06
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rng = random.Random(12)
+    one, two, three = (sentence(rng, 200) for _ in range(3))
+    rows = [(5, one), (2, one), (5, two), (None, three), (None, two), (7, None), (8, "")]
+    frame = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, key int")
+    kept = near_duplicates.drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == sorted([(2, one), (5, two), (0, three)])
+    assert [r.doc_id for r in kept.collect() if not r.text] == [7]
+    assert near_duplicates.drop_near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_training_rows_have_a_bounded_number_of_features():
+    long = " ".join(f"word{i}" for i in range(30_000))
+    (buckets, shares), (few, _) = embedding_bag.bags(pa.array([long, "short text"]), toxicity.RECIPE, 500)
+    assert len(buckets) == len(set(buckets.tolist())) == 500 and abs(shares.sum() - 1) < 1e-3 and len(few) < 20

@@ -161,17 +161,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 
 def remove_spans(texts: pa.Array, windows: Windows) -> list[str]:
     """Cut the covered passages out of every text, again where a cut brings a new one together."""
-    out: list[str] = []
-    for _, data, starts, hits in _shards(texts, windows):
-        for i, cuts in enumerate(hits.cuts):
-            raw = data[starts[i]:starts[i + 1] - 1].tobytes()
-            for a, b in reversed(cuts):
-                raw = raw[:a] + raw[b:]
-            out.append(raw.decode())
-    changed = [i for i, (new, old) in enumerate(zip(out, texts)) if len(new) != len(old.as_py() or "")]
-    if changed:
-        for i, text in zip(changed, remove_spans(pa.array([out[i] for i in changed], pa.string()), windows)):
-            out[i] = text
+    out = texts.fill_null("").to_pylist()
+    changed = list(range(len(out)))
+    while changed:
+        again = []
+        for first, data, starts, hits in _shards(pa.array([out[i] for i in changed], pa.string()), windows):
+            for i, cuts in enumerate(hits.cuts):
+                if cuts:
+                    raw, ends = data[starts[i]:starts[i + 1] - 1].tobytes(), [0, *(b for _, b in cuts)]
+                    kept = [raw[a:b] for a, b in zip(ends, [*(a for a, _ in cuts), len(raw)])]
+                    out[changed[first + i]] = b"".join(kept).decode()
+                    again.append(changed[first + i])
+        changed = again
     return out
 
 

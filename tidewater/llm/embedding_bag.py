@@ -100,14 +100,20 @@ class BagModel:
         return out / out.sum(axis=1, keepdims=True)
 
 
-def bags(texts: pa.Array, recipe: Recipe) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct features of each text, and the share of each in the text's features."""
+def bags(texts: pa.Array, recipe: Recipe, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of each text, and the share of each in the text's features.
+
+    A text with more than ``most`` distinct features gives a random choice of them.
+    """
     for _, data, starts in blocks(texts):
         kinds = list(_features(data, starts, recipe))
         for i in range(len(starts) - 1):
             own = np.concatenate([b[at[i]:at[i + 1]] for b, at in kinds])
             buckets, count = np.unique(own, return_counts=True)
-            yield buckets.astype(np.int32), (count / max(1, len(own))).astype(np.float32)
+            if len(buckets) > most:
+                chosen = np.sort(np.random.default_rng(len(own)).permutation(len(buckets))[:most])
+                buckets, count = buckets[chosen], count[chosen]
+            yield buckets.astype(np.int32), (count / max(1, count.sum())).astype(np.float32)
 
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, recipe: Recipe, classes: int = 2) -> BagModel:
@@ -145,9 +151,12 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, recipe:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, recipe: Recipe, id_col: str = "doc_id",
-        text_col: str = "text", max_rows: int = 8000) -> BagModel:
+        text_col: str = "text", max_rows: int = 8000, max_features: int = 2500) -> BagModel:
     """Train a 0/1 classifier on at most ``max_rows`` of the labelled rows.
 
+    A row brings at most ``max_features`` distinct features, so that the rows take
+    8 x ``max_rows`` x ``max_features`` bytes (160 MB) at most, however long their texts are.
+
     The sample is drawn by a hash of the id; it is small enough to be broadcast to the scan
     of ``docs``.  Labels of NULL or other than 0 and 1 are left out.  Without any labelled
     row the model scores every text 0.5.
@@ -157,7 +166,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, recipe: Recipe, id_c
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
 
     def each(texts: pa.Array) -> dict[str, object]:
-        found = list(bags(texts, recipe))
+        found = list(bags(texts, recipe, max_features))
         return {"buckets": pa.array([b for b, _ in found], pa.list_(pa.int32())),
                 "shares": pa.array([s for _, s in found], pa.list_(pa.float32()))}
 

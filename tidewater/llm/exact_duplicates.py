@@ -1,25 +1,33 @@
-"""Exact duplicates, with a Bloom filter that keeps unique texts out of the shuffle.
+"""Exact duplicates, with Bloom filtering that keeps unique texts out of the shuffle.
 
-The first pass sets, for every text hash, three bits in one 64-bit word of the filter and
-keeps only bits that more than one row sets.  The second pass looks every row up: a row
-with a bit that no other row sets is unique and passes straight through.  Only the other
-rows, true copies and a few false alarms, are grouped by their SHA-256 digest.  The filter
-has a fixed number of words, so it can be broadcast at any corpus size; a fuller filter
-gives more false alarms, never a wrong result.
+The first pass gives every text hash one of many positions, 32 for each row of the table, and
+finds the positions that several rows take.  They go into a Bloom filter, sized by their number,
+which is broadcast.  The second pass looks every row up: a row that the filter doesn't know is
+unique and passes straight through.  Only the others, true copies and about 4% of the unique
+rows at any size of the table, are grouped by their SHA-256 digest.  A filter too big for one
+broadcast is looked up slice by slice.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import join_hot
 from tidewater.session import shared_folder
 
-#: 64-bit words in the filter; at 40 bytes each in a broadcast table, 40 MB at most
-FILTER_WORDS = 1 << 20
+#: positions for each row in the first pass
+SPREAD = 32
+#: suspected positions for each 64-bit word of the filter
+PER_WORD = 4
+#: bytes of the filter that are broadcast at once
+FILTER_BYTES = 128 << 20
+#: words in one bitmap of 4 KB, as the bitmap functions make them
+_BITMAP_WORDS = 512
 _BIT_SHIFTS = (58, 52, 46)
 
 
@@ -27,33 +35,49 @@ def _text(col: str) -> Column:
     return F.coalesce(F.col(f"`{col}`").cast("string"), F.lit(""))
 
 
-def _word(filter_words: int) -> Column:
-    return F.pmod(F.col("text_hash"), F.lit(filter_words))
+def _place(position: Column, words: int) -> tuple[Column, list[Column]]:
+    """The word of the filter that a position belongs to, and its three bits there."""
+    mixed = F.xxhash64(position)
+    return F.pmod(mixed, F.lit(words)), [F.shiftrightunsigned(mixed, n).bitwiseAND(F.lit(63)) for n in _BIT_SHIFTS]
 
 
-def _bits() -> list[Column]:
-    return [F.shiftrightunsigned("text_hash", n).bitwiseAND(F.lit(63)).cast("int") for n in _BIT_SHIFTS]
+def shared_positions(positions: DataFrame) -> DataFrame:
+    """The values of ``position`` that two or more rows have."""
+    return positions.groupBy("position").count().where("count > 1").select("position")
 
 
-def repeated_bits(hashes: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """The filter as (word, bits): the bits that two or more rows of ``text_hash`` set."""
-    each = hashes.select(_word(filter_words).alias("word"), F.explode(F.array_distinct(F.array(*_bits()))).alias("bit"))
-    return each.groupBy("word", "bit").count().where("count > 1") \
-        .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+def bloom_filter(positions: DataFrame, words: int) -> DataFrame:
+    """The filter as (bitmap, bits), one row per 4 KB of it."""
+    word, bits = _place(F.col("position"), words)
+    # the bitmap functions count from 1
+    each = positions.select(F.explode(F.array(*[word * 64 + bit + 1 for bit in bits])).alias("at"))
+    return each.groupBy(F.bitmap_bucket_number("at").alias("bitmap")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
 
 
-def mark_repeated(rows: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+def mark_repeated(rows: DataFrame, filter_words: int | None = None, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Add ``repeated``: false only where no other row has the same ``text_hash``."""
-    lookup = F.broadcast(repeated_bits(rows.select("text_hash"), filter_words))
-    own = F.expr("0L")
-    for bit in _bits():
-        own = own.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return rows.withColumn("word", _word(filter_words)).join(lookup, "word", "left") \
-        .withColumn("repeated", F.coalesce(F.col("bits").bitwiseAND(own) == own, F.lit(False))).drop("word", "bits")
+    shared_folder(rows.sparkSession)
+    position = F.pmod(F.col("text_hash"), F.lit(max(1, SPREAD * rows.count())))
+    suspected = shared_positions(rows.select(position.alias("position"))).checkpoint()
+    words = filter_words or suspected.count() // PER_WORD + 1
+    lookup = bloom_filter(suspected, words).checkpoint()
+    word, bits = _place(position, words)
+    own = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseXOR(F.lit(56)).cast("int")) for bit in bits])
+    # a bitmap's bytes ascend, while the first digits of a number are its highest
+    first = (F.col("word") % _BITMAP_WORDS * 8 + 1).cast("int")
+    held = F.conv(F.hex(F.substring(F.col("bits"), first, F.lit(8))), 16, -10).cast("long")
+    asked = rows.withColumns({"word": word, "own": own}).withColumn("bitmap", F.expr(f"word div {_BITMAP_WORDS} + 1"))
+    slices, parts = -(-8 * words // filter_bytes), []
+    for i in range(slices):
+        mine = F.col("bitmap") % slices == i
+        parts.append(asked.where(mine).join(F.broadcast(lookup.where(mine)), "bitmap", "left") if slices > 1
+                     else asked.join(F.broadcast(lookup), "bitmap", "left"))
+    return reduce(DataFrame.unionByName, parts) \
+        .withColumn("repeated", F.coalesce(held.bitwiseAND(F.col("own")) == F.col("own"), F.lit(False))).drop("bitmap", "word", "own", "bits")
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_words: int = FILTER_WORDS) -> DataFrame:
+                filter_words: int | None = None) -> DataFrame:
     """Return one row per row of ``docs``: id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal if they are identical; NULL counts as empty.  ``keep_id`` is the largest
@@ -77,10 +101,12 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          filter_words: int = FILTER_WORDS) -> DataFrame:
+                          filter_words: int | None = None) -> DataFrame:
     """Keep one row of each text, that with the largest id, with all its columns.
 
-    Only rows that the filter takes for copies are shuffled with their texts.
+    Texts are equal if they are identical; NULL counts as empty.  Of rows that repeat both id and
+    text one stays; a row with a NULL id stays if its text has no other.  An empty table gives an
+    empty result.  Only rows that the filter takes for copies are shuffled with their texts.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(f"`{id_col}`").alias("id"), _text(text_col).alias("text"),
                        F.xxhash64(_text(text_col)).alias("text_hash"))

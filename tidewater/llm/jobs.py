@@ -104,7 +104,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives in the shared folder, and list the captures read back from them."""
     archives = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(_read(spark, folder, "pages"), archives)
-    return warc.page_captures(warc.assemble_captures(warc.read_records(spark, archives)))
+    # the list needs sizes and digests of the pages only, so their text isn't shuffled
+    records = warc.read_records(spark, archives).withColumn("payload", F.when(F.col("type") == "metadata", F.col("payload")))
+    return warc.page_captures(warc.assemble_captures(records))
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

@@ -102,7 +102,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3) -> DataFrame:
-    """Keep, of each group of linked documents, the one with the smallest id; all columns stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """Keep, of each group of linked documents, the one with the smallest id; all columns stay.
+
+    NULL and empty texts are linked like others.  A row with a NULL id stays only if its group has
+    no other.  Different texts may share an id: each is judged by itself, and of two in one group
+    one stays.  Rows that repeat both id and text stay or go together.  An empty table gives an
+    empty result.
+    """
+    column = F.col(f"`{id_col}`")
+    # NULL comes last, so that it doesn't name a group
+    key = F.struct(column.isNull().alias("unknown"), column.alias("id"), F.xxhash64(F.col(f"`{text_col}`").cast("string")).alias("text"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text")), "key", "text", shingle_words)
+    gone = groups.where(F.col("key") != F.col("component_id")).select(F.to_json("key").alias("_gone"))
+    return docs.join(gone, F.to_json(key) == gone["_gone"], "left_anti")

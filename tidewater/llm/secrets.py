@@ -22,8 +22,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: whatever may be assigned as a credential by its characters and length, without the full stop of a sentence
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]")
+#: whatever may be assigned as a credential by its characters; the full stops that end it belong to the sentence
+_RUN, LEAST = re.compile(r"[A-Za-z0-9+/_.=-]{12,}+"), 12
 #: what may be one by itself where a name, or other text, is joined to it by "=" or "."
 _PART = re.compile(r"[A-Za-z0-9+/_-]{12,}=*")
 
@@ -44,6 +44,24 @@ def pattern_spans(text: str) -> list[tuple[Span, str]]:
     return sorted(found)
 
 
+def candidates(text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of every string that could be a credential."""
+    for m in _RUN.finditer(text):
+        if len(found := m[0].rstrip(".")) >= LEAST:
+            yield m.start(), found
+
+
+class _Covered:
+    """Tells whether a stretch of text touches one of some sorted spans."""
+
+    def __init__(self, base: list[Span]):
+        self.starts, self.reach = [s[0] for s in base], list(accumulate((s[2] for s in base), max))
+
+    def touches(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
 @dataclass
 class SecretModel:
     """One automaton per kind of credential, and one for ordinary long strings."""
@@ -61,18 +79,17 @@ class SecretModel:
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
         """Pattern spans, and all spans: candidates that touch a pattern span add nothing."""
         base = [s for s, _ in pattern_spans(text)]
-        starts, reach = [s[0] for s in base], list(accumulate((s[2] for s in base), max))
+        known = _Covered(base)
 
         def explained(start: int, found: str) -> list[Span]:
-            before = bisect_left(starts, start + len(found))
-            if before and reach[before - 1] > start or (kind := self.kind(found)) is None:
+            if known.touches(start, start + len(found)) or (kind := self.kind(found)) is None:
                 return []
             return [(start, kind, start + len(found))]
 
         added = []
-        for m in _CANDIDATE.finditer(text):
-            added += explained(m.start(), m[0]) or [
-                s for p in _PART.finditer(m[0]) if p[0] != m[0] for s in explained(m.start() + p.start(), p[0])]
+        for start, found in candidates(text):
+            added += explained(start, found) or [
+                s for p in _PART.finditer(found) if p[0] != found for s in explained(start + p.start(), p[0])]
         return base, sorted(base + added)
 
 
@@ -81,10 +98,10 @@ def _examples(text: str) -> Iterator[tuple[int, bytes, bytes]]:
     base = pattern_spans(text)
     for span, secret in base:
         yield span[1], secret.encode(), b""
-    known = "\n".join(secret for _, secret in base)
-    for m in _CANDIDATE.finditer(text):
-        if m[0] not in known:
-            yield len(KINDS), m[0].encode(), b""
+    known = _Covered([span for span, _ in base])
+    for start, found in candidates(text):
+        if not known.touches(start, start + len(found)):
+            yield len(KINDS), found.encode(), b""
 
 
 def learn_formats(docs: DataFrame, text_col: str = "text", max_examples: int = 300) -> SecretModel:

@@ -53,9 +53,30 @@ def _without_dots(path: Column) -> Column:
     return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), walk), "/")
 
 
+#: character references with a name that an address may need
+NAMED = {"amp": "&", "quot": '"', "apos": "'", "lt": "<", "gt": ">"}
+
+
+def unescape(text: Column) -> Column:
+    """Text with its HTML character references (``&amp;``, ``&#38;``, ``&#x26;``) replaced by the characters."""
+    def decoded(piece: Column) -> Column:
+        number = F.coalesce(F.nullif(F.regexp_extract(piece, "^#[xX]([0-9a-fA-F]{1,6});", 1), F.lit("")),
+                            F.conv(F.nullif(F.regexp_extract(piece, "^#([0-9]{1,7});", 1), F.lit("")), 10, 16))
+        code = F.conv(number, 16, 10).cast("int")
+        exists = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.when(exists, F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32"))
+        for name, value in NAMED.items():
+            char = F.when(piece.startswith(f"{name};"), value).otherwise(char)
+        return F.coalesce(F.concat(char, F.regexp_replace(piece, "^[^;]*;", "")), F.concat(F.lit("&"), piece))
+
+    pieces = F.split(text, "&", -1)
+    later = F.transform(F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0))), decoded)
+    return F.when(F.contains(text, F.lit("&")), F.concat(pieces[0], F.array_join(later, ""))).otherwise(text)
+
+
 def _target(html: Column, pattern: str, url: Column) -> Column:
     """The address that a link in the page names, made absolute; NULL if there is none or it stays on the page."""
-    link = F.regexp_extract(html, pattern, 1)
+    link = unescape(F.regexp_extract(html, pattern, 1))
     scheme, own = F.regexp_extract(url, "^[^:]*:", 0), path_of(url)
     named = F.regexp_extract(link, "^[^?#]*", 0)
     folder = F.concat(F.regexp_extract(own, "(?s)^(.*)/", 1), F.lit("/"))
