@@ -339,6 +339,18 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
 
 
 def test_training_rows_have_a_bounded_number_of_features():
-    long = " ".join(f"word{i}" for i in range(30_000))
-    (buckets, shares), (few, _) = embedding_bag.bags(pa.array([long, "short text"]), toxicity.RECIPE, 500)
-    assert len(buckets) == len(set(buckets.tolist())) == 500 and abs(shares.sum() - 1) < 1e-3 and len(few) < 20
+    sizes = np.array([0, 10, 10, 500, 3000])
+    for most in (0, 7, 30, 700, 3519, 3520, 10**9):
+        kept = embedding_bag.features_per_row(sizes, most)
+        assert np.minimum(sizes, kept).sum() <= most
+        assert kept == 3000 or np.minimum(sizes, kept + 1).sum() > most
+    assert embedding_bag.features_per_row(sizes[:0], 5) == 0
+
+
+def test_long_training_texts_are_learned_from_within_the_bound(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join([f"w{rng.randrange(9999)}" for _ in range(3000)] + ["scoundrel"] * (600 * (i % 2))), i % 2) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = embedding_bag.fit(frame, frame, "toxic", toxicity.RECIPE, max_features=20_000)
+    got = by_id(embedding_bag.score(frame, model))
+    assert sum((got[i].score >= 0.5) == bool(i % 2) for i, *_ in rows) >= 57

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.text_arrays import LOWER, blocks, byte_class, map_texts, row_sums, span_hashes, spans
+from tidewater.session import shared_folder
 
 #: features of many rows: their hash buckets, and where each row's features start
 Features = tuple[np.ndarray, np.ndarray]
@@ -100,20 +101,24 @@ class BagModel:
         return out / out.sum(axis=1, keepdims=True)
 
 
-def bags(texts: pa.Array, recipe: Recipe, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct features of each text, and the share of each in the text's features.
-
-    A text with more than ``most`` distinct features gives a random choice of them.
-    """
+def bags(texts: pa.Array, recipe: Recipe) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of each text in random order, and the share of each in the text's features."""
     for _, data, starts in blocks(texts):
         kinds = list(_features(data, starts, recipe))
         for i in range(len(starts) - 1):
             own = np.concatenate([b[at[i]:at[i + 1]] for b, at in kinds])
             buckets, count = np.unique(own, return_counts=True)
-            if len(buckets) > most:
-                chosen = np.sort(np.random.default_rng(len(own)).permutation(len(buckets))[:most])
-                buckets, count = buckets[chosen], count[chosen]
-            yield buckets.astype(np.int32), (count / max(1, count.sum())).astype(np.float32)
+            order = np.random.default_rng(len(own)).permutation(len(buckets))
+            yield buckets[order].astype(np.int32), (count[order] / max(1, len(own))).astype(np.float32)
+
+
+def features_per_row(sizes: np.ndarray, most: int) -> int:
+    """The largest number of features a row may keep so that all rows keep ``most`` at most."""
+    sizes = np.sort(sizes)
+    left = np.arange(len(sizes), 0, -1)
+    before = np.cumsum(sizes) - sizes
+    cut = np.flatnonzero(before + sizes * left > most)  # rows from here on can't keep all
+    return int((most - before[cut[0]]) // left[cut[0]]) if len(cut) else int(sizes[-1:].sum())
 
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, recipe: Recipe, classes: int = 2) -> BagModel:
@@ -151,11 +156,11 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, recipe:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, recipe: Recipe, id_col: str = "doc_id",
-        text_col: str = "text", max_rows: int = 8000, max_features: int = 2500) -> BagModel:
+        text_col: str = "text", max_rows: int = 8000, max_features: int = 20_000_000) -> BagModel:
     """Train a 0/1 classifier on at most ``max_rows`` of the labelled rows.
 
-    A row brings at most ``max_features`` distinct features, so that the rows take
-    8 x ``max_rows`` x ``max_features`` bytes (160 MB) at most, however long their texts are.
+    Their texts have at most ``max_features`` distinct features together, of 8 bytes each, however
+    long they are.  Beyond that, those with most features keep a random choice of them.
 
     The sample is drawn by a hash of the id; it is small enough to be broadcast to the scan
     of ``docs``.  Labels of NULL or other than 0 and 1 are left out.  Without any labelled
@@ -163,23 +168,25 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, recipe: Recipe, id_c
     """
     chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")) \
         .where("_label in (0, 1)").orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
+    shared_folder(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
 
     def each(texts: pa.Array) -> dict[str, object]:
-        found = list(bags(texts, recipe, max_features))
+        found = list(bags(texts, recipe))
         return {"buckets": pa.array([b for b, _ in found], pa.list_(pa.int32())),
                 "shares": pa.array([s for _, s in found], pa.list_(pa.float32()))}
 
     counted = map_texts(texts.select(F.struct("_id", "_label").alias("_row"), "_text"), "_row", "_text",
-                        "buckets array<int>, shares array<float>", each)
-    made = counted.select("_row.*", "buckets", "shares").toArrow()
+                        "buckets array<int>, shares array<float>", each).checkpoint()
+    most = features_per_row(np.array([r[0] for r in counted.select(F.size("buckets")).collect()], dtype=np.int64), max_features)
+    made = counted.select("_row.*", *[F.slice(c, 1, most).alias(c) for c in ("buckets", "shares")]).toArrow()
     if not made.num_rows:
         return BagModel(recipe, np.zeros((1, 1 << recipe.bits), np.float32), np.zeros(1, np.float32))
     rows = []  # views into the table, which is large
     for batch in made.to_batches():
         ends = batch.column("buckets").offsets.to_numpy()
         buckets, shares = (batch.column(c).values.to_numpy() for c in ("buckets", "shares"))
-        rows += [(buckets[a:b], shares[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        rows += [(buckets[a:b], shares[a:b] / max(shares[a:b].sum(), 1e-9)) for a, b in zip(ends[:-1], ends[1:])]
     order = np.argsort(made.column("_id").to_numpy(), kind="stable")
     model = train([rows[i] for i in order], made.column("_label").to_numpy()[order], recipe)
     del made, batch, buckets, shares, rows
