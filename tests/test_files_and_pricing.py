@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 
 from tidewater.plans import models, pricing
-from tidewater.sources.files import read_csv_raw, write_csv
+from tidewater.sources.files import read_csv_raw, read_csv_typed, read_json_records, write_csv
 
 D = dt.date
 
@@ -75,3 +76,24 @@ def test_price_review(spark):
     assert tuple(got["b"])[6:] == (Decimal("105.00"), None, None, None)
     assert tuple(got["c"])[6:] == (Decimal("0.00"), Decimal("5.00"), False, None)
     assert tuple(got["d"])[4:] == (None, Decimal("5.2500"), None, None, None, None)
+
+
+def test_json_arrays_and_lines_load_alike(spark, tmp_path):
+    records = [{"data": "01/02/2023", "valor": "5.1"}, {"data": None, "valor": "a\nb"}]
+    forms = {"indented": json.dumps(records, indent=2), "flat": json.dumps(records), "blank": "\n \n" + json.dumps(records, indent=1),
+             "lines": "\n".join(map(json.dumps, records)) + "\n"}
+    for name, text in forms.items():
+        (tmp_path / f"{name}.json").write_text(text, encoding="utf-8")
+        got = read_json_records(spark, str(tmp_path / f"{name}.json"), "data string, valor string")
+        assert [r.asDict() for r in got.collect()] == records
+
+
+def test_typed_csv_reads_back_what_was_written(spark, tmp_path):
+    schema = "id bigint, day date, amount decimal(10,2), name string, at timestamp"
+    rows = [(1, D(2024, 2, 29), Decimal("-1.50"), "a,\"b\"\nc", dt.datetime(2024, 1, 1, 5, 6, 7)), (2, None, None, "", None), (None, D(2023, 1, 1), Decimal("0.00"), None, None)]
+    df = spark.createDataFrame(rows, schema)
+    write_csv(df, str(tmp_path / "t"))
+    back = read_csv_typed(spark, str(tmp_path / "t"), schema)
+    assert back.dtypes == df.dtypes and sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read_csv_typed(spark, str(tmp_path / "t"), "id bigint, day date, amount int, name int, at timestamp").collect()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import asof_join, asof_join_ranked
-from tidewater.operators.keys import gap_free_id
+from tidewater.operators.keys import gap_free_id, running_total
 from tidewater.operators.profiling import equal_width_histogram, exact_quantiles
 from tidewater.operators.similarity import item_similarity
 from tidewater.operators.timeseries import forward_fill, rolling_mean
@@ -192,3 +192,18 @@ def test_forecast_example(spark):
     assert got == [1.0, 2.0]
     err = forecast_error(fc.withColumnRenamed("units", "actual"), ["product_id"]).first()
     assert err["mae"] == 7.5
+
+
+def test_quantiles_of_a_value_that_most_rows_have(spark):
+    """Nine rows in ten hold one value; no task may sort them."""
+    df = spark.range(0, 200_000, 1, 8).select(F.when(F.col("id") % 10 < 9, 5).otherwise(F.col("id") % 1000).cast("int").alias("v"))
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "v", [0.0, 0.04, 0.5, 0.95, 1.0]).collect()}
+    xs = sorted(5 if i % 10 < 9 else i % 1000 for i in range(200_000))
+    assert all(math.isclose(got[p], _interp(xs, p), abs_tol=1e-9) for p in got) and len(got) == 5
+    assert exact_quantiles(df.limit(0), "v", [0.5]).count() == 0
+
+
+def test_running_total(spark):
+    rows = [(i, (i * 7) % 5) for i in range(100)]
+    got = running_total(spark.createDataFrame(rows, "i int, w int").repartition(5), [F.col("i")], "w", "t", 6)
+    assert {r["i"]: r["t"] for r in got.collect()} == {i: sum(w for _, w in rows[:i + 1]) for i, _ in rows}

@@ -28,7 +28,6 @@ from tidewater.streaming import (
     silver_sales_view,
     stream_daily_revenue,
     stream_into_table,
-    upsert_in_batches,
 )
 from tidewater.streaming.sales_streams import RAW_SALES_SCHEMA
 
@@ -67,6 +66,16 @@ def rows_of(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def upsert_in_batches(table, lines, period: str) -> int:
+    """Merge the lines after the table's mark, one batch per period of ``ingested_at``."""
+    version, mark = table.progress()
+    pending = lines if mark is None else lines.filter(F.col("ingested_at") > F.lit(mark))
+    batches = pending.withColumn("start", F.date_trunc(period, "ingested_at"))
+    starts = [r["start"] for r in batches.select("start").distinct().orderBy("start").collect()]
+    return sum(table.merge(batches.filter(F.col("start") == F.lit(start)).drop("start"), version + i)
+               for i, start in enumerate(starts, 1))
+
+
 SILVER_COLS = ["id", "id_client", "id_product", "qtd", "total", "sale_date", "ingested_at"]
 
 

@@ -42,6 +42,24 @@ def gap_free_id(df: DataFrame, order: Sequence[Column], id_col: str = "id",
 
 
 
+def running_total(df: DataFrame, order: Sequence[Column], weight: str, total_col: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``weight`` over all rows up to and including each one in ``order``, a total order.
+
+    Like :func:`gap_free_id`, this sums inside range partitions and adds a small table of
+    per-partition sums, so that no step gathers the data into one task.
+    """
+    shared_folder(df.sparkSession)
+    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    placed = df.repartitionByRange(parts, *order).withColumn("__rt_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("__rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("__rt_part").agg(F.sum(weight).alias("__rt_sum")).select(
+        "__rt_part", F.coalesce(F.sum("__rt_sum").over(before), F.lit(0)).alias("__rt_offset"))
+    inside = Window.partitionBy("__rt_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.withColumn(total_col, F.sum(weight).over(inside)).join(F.broadcast(offsets), "__rt_part") \
+        .withColumn(total_col, F.col(total_col) + F.col("__rt_offset")).drop("__rt_part", "__rt_offset")
+
+
 def distinct_on(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that is first in ``order`` (ascending, NULL first).
 

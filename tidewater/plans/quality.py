@@ -8,8 +8,9 @@ validations fuse their row rules into one aggregation per table and return
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import DAY_FIRST_DASH_SHAPE, ISO_DATE_SHAPE
@@ -27,6 +28,7 @@ from tidewater.operators.checks import (
 from tidewater.operators.joins import orphan_keys
 from tidewater.operators.profiling import (
     approx_quantiles,
+    check_rows,
     column_profile,
     describe_numeric,
     duplicate_rows,
@@ -224,24 +226,39 @@ def _orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key
 def validate_bronze(bronze: dict[str, DataFrame]) -> DataFrame:
     """Bronze checks: keys present and unique, sales refer to known keys.
 
-    Values are compared as trimmed text, empty text counting as NULL.
+    Values are compared as trimmed text, empty text counting as NULL.  Every table is read once:
+    its keys are counted per column and value, and all checks are sums over those counts.
     """
-    sales = bronze["sales_raw"].select(*[blank_to_null(c).alias(c) for c in ("id", "id_client", "id_product")])
-    customers = bronze["customers_raw"].select(blank_to_null("code").alias("code"))
-    products = bronze["products_raw"].select(blank_to_null("code").alias("code"))
+    tables = {"sales_raw": ("id", "id_client", "id_product"), "customers_raw": ("code",), "products_raw": ("code",)}
+    counts = reduce(DataFrame.unionByName, [
+        bronze[table].select(F.explode(F.array(*[F.struct(F.lit(f"{table}.{c}").alias("key"), blank_to_null(c).alias("value"))
+                                                 for c in columns])).alias("k")).groupBy("k.key", "k.value").agg(F.count(F.lit(1)).alias("n"))
+        for table, columns in tables.items()])
+    # a sale's key meets its parent's under the parent's name
+    parent = F.replace("key", F.lit("sales_raw.id_client"), F.lit("customers_raw.code"))
+    parent = F.replace(parent, F.lit("sales_raw.id_product"), F.lit("products_raw.code"))
+    known = F.max(F.when(F.col("key") == parent, True))
+    per_value = counts.groupBy(parent.alias("parent"), "value").agg(
+        known.alias("known"), *[F.coalesce(F.sum(F.when(F.col("key") == k, F.col("n"))), F.lit(0)).alias(name) for name, k in (
+            ("sales", "sales_raw.id"), ("clients", "sales_raw.id_client"), ("products", "sales_raw.id_product"),
+            ("customer_codes", "customers_raw.code"), ("product_codes", "products_raw.code"))])
+    missing, orphan = F.col("value").isNull(), F.col("value").isNotNull() & F.col("known").isNull()
+
+    def total(column: str, condition) -> Column:
+        return F.sum(F.when(condition, F.col(column)))
 
-    spark = sales.sparkSession
     checks = [
-        ("sales_raw", "null_id", _count_rows(check_not_null(sales, ["id"]))),
-        ("sales_raw", "duplicate_id", _count_rows(check_unique(sales, ["id"]))),
-        ("sales_raw", "orphan_client", _orphan_rows(sales, customers, "id_client", "code")),
-        ("sales_raw", "orphan_product", _orphan_rows(sales, products, "id_product", "code")),
-        ("customers_raw", "null_code", _count_rows(check_not_null(customers, ["code"]))),
-        ("customers_raw", "duplicate_code", _count_rows(check_unique(customers, ["code"]))),
-        ("products_raw", "null_code", _count_rows(check_not_null(products, ["code"]))),
-        ("products_raw", "duplicate_code", _count_rows(check_unique(products, ["code"]))),
+        ("sales_raw", "null_id", total("sales", missing)),
+        ("sales_raw", "duplicate_id", F.count_if(~missing & (F.col("sales") > 1))),
+        ("sales_raw", "orphan_client", total("clients", orphan)),
+        ("sales_raw", "orphan_product", total("products", orphan)),
+        ("customers_raw", "null_code", total("customer_codes", missing)),
+        ("customers_raw", "duplicate_code", F.count_if(~missing & (F.col("customer_codes") > 1))),
+        ("products_raw", "null_code", total("product_codes", missing)),
+        ("products_raw", "duplicate_code", F.count_if(~missing & (F.col("product_codes") > 1))),
     ]
-    return validate_layer(spark, checks)
+    sums = per_value.agg(*[count.alias(f"c{i}") for i, (*_, count) in enumerate(checks)])
+    return sums.select(F.inline(F.array(*[check_rows(table, check, F.col(f"c{i}")) for i, (table, check, _) in enumerate(checks)])))
 
 
 def validate_silver(customers: DataFrame, products: DataFrame, costs: DataFrame, sales: DataFrame) -> DataFrame:

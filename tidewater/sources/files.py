@@ -43,14 +43,33 @@ def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str], skip_bl
     return checked.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV folder that :func:`write_csv` made back into columns of the given types.
+
+    An empty field is NULL and a quoted empty field an empty text.  A value that doesn't fit
+    its column stops the load with an error.
+    """
+    columns = T.StructType.fromDDL(schema)
+    raw = read_csv_raw(spark, path, columns.fieldNames())
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in columns])
+
+
+def _is_array(spark: SparkSession, path: str) -> bool:
+    """Whether the first text in the files at ``path`` opens a JSON array."""
+    first = spark.read.text(path).where(F.col("value").rlike(r"\S")).select(F.substring(F.ltrim("value"), 1, 1)).take(1)
+    return bool(first) and first[0][0] == "["
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str,
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool | None = None) -> DataFrame:
     """JSON records with a fixed schema; a malformed record stops the load with an error.
 
-    ``multi_line`` reads one top-level array per file (the export format); a
-    multi-line file cannot be split, so large exports should be many files
-    or JSON Lines (``multi_line=False``).
+    The files hold one top-level array each, indented or not (``multi_line``), or JSON Lines; by
+    default the first one tells which.  A file with an array cannot be split, so large exports
+    should be many files or JSON Lines.
     """
+    if multi_line is None:
+        multi_line = _is_array(spark, path)
     return (spark.read.schema(schema).option("multiLine", str(multi_line).lower())
             .option("mode", "FAILFAST").json(path))
 

@@ -21,7 +21,7 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five raw tables from ``<name>.csv`` and ``<name>.json`` in ``folder`` (files or folders).
 
     Sales and catalogue lines are CSV, where blank sales lines are skipped.  CRM records,
-    import costs and quotes are JSON Lines.
+    import costs and quotes are JSON arrays or JSON Lines.
     """
     base = folder.rstrip("/")
     sales = read_csv_raw(spark, f"{base}/sales_raw.csv",
@@ -35,6 +35,6 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {
         "sales_raw": sales.withColumn("ingested_at", sales["ingested_at"].cast("timestamp")),
         "products_raw": read_csv_raw(spark, f"{base}/products_raw.csv", ["name", "price", "code", "actual_category"]),
-        **{name: read_json_records(spark, f"{base}/{name}.json", schema, multi_line=False)
+        **{name: read_json_records(spark, f"{base}/{name}.json", schema)
            for name, schema in schemas.items()},
     }

@@ -9,11 +9,10 @@ from tidewater.streaming.sales_streams import (
     silver_sales_view,
     stream_daily_revenue,
     stream_into_table,
-    upsert_in_batches,
 )
 
 __all__ = [
     "SalesMergeTable", "daily_revenue", "daily_revenue_changes", "daily_revenue_table", "daily_revenue_view",
     "fact_sales_view", "read_sales_stream", "silver_sales_view", "stream_daily_revenue",
-    "stream_into_table", "upsert_in_batches",
+    "stream_into_table",
 ]

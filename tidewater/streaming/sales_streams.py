@@ -1,12 +1,8 @@
 """Incremental and streaming loads of the sales lines.
 
-Three ways to keep the sales tables current as lines arrive, all built on
+Two ways to keep the sales tables current as lines arrive, both built on
 :class:`~tidewater.streaming.merge.SalesMergeTable`:
 
-* :func:`upsert_in_batches` - a scheduled job: the lines not yet merged are
-  cut into batches of ascending ``ingested_at`` (one per calendar period)
-  and merged one after the other; a stopped run resumes after the last
-  committed batch.
 * :func:`stream_into_table` - a Structured Streaming query over a folder
   (or file) of sales lines; every micro-batch is merged as the version of
   its batch id, and the stream's checkpoint and the table's commits
@@ -43,41 +39,13 @@ RAW_SALES_SCHEMA = ("id string, id_client string, id_product string, qtd string,
 
 DAILY_CHANGES = "daily_changes"
 
-_PERIODS = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}
-
 
 def source_key(path: str) -> str:
     """A short stable name for an input path, to keep one state folder per input."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-# --------------------------------------------------------------- batches
-
-def upsert_in_batches(table: SalesMergeTable, sales_raw: DataFrame, period: str = "month") -> int:
-    """Merge every line not yet merged, one batch per ``period`` of ``ingested_at``.
-
-    For a feed that only ever appends later lines: progress is the high-water
-    mark of the committed batches, and lines with a later ``ingested_at`` are
-    pending.  Where files may arrive out of order, use :func:`stream_into_table`,
-    which keeps track of files.  The periods are a short list of
-    dates (one per calendar period), the only thing brought to the driver.
-    Returns the number of batches merged by this call.
-    """
-    if period not in _PERIODS:
-        raise ValueError(f"period must be one of {sorted(_PERIODS)}")
-    last_version, mark = table.progress()
-    pending = sales_raw if mark is None else sales_raw.filter(F.col("ingested_at") > F.lit(mark))
-    starts = [r["start"] for r in pending.select(
-        F.date_trunc(period, "ingested_at").alias("start")).distinct().orderBy("start").collect()]
-    merged = 0
-    for start in starts:
-        end_expr = F.lit(start) + F.expr(f"INTERVAL {_PERIODS[period]}")
-        batch = pending.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < end_expr))
-        last_version += 1
-        if table.merge(batch, last_version):
-            merged += 1
-    return merged
-
+# ----------------------------------------------------------------- views
 
 def fact_sales_view(table: SalesMergeTable) -> DataFrame:
     """The merged table under the gold sales column names."""
