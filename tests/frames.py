@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("sales_raw", "crm_customers", "products_raw", "import_costs", "usd_brl_quotes")
+RAW_TABLES = ("sales_raw", "crm_customers", "products_raw", "import_costs", "usd_brl_quotes", "events")
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

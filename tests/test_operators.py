@@ -9,9 +9,10 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import asof_join, asof_join_ranked
+from tidewater.operators.joins import asof_join
 from tidewater.operators.keys import gap_free_id, running_total
 from tidewater.operators.profiling import equal_width_histogram, exact_quantiles
 from tidewater.operators.similarity import item_similarity
@@ -21,6 +22,16 @@ from tidewater.plans import gold, reports
 D = dt.date
 
 
+def asof_join_ranked(left, history, by: str, left_on: str, right_on: str, values, row_id: str, tie_break):
+    """The same lookup as ``asof_join``: pair each row with all earlier history rows, keep the newest."""
+    hist = history.select(F.col(by).alias("_k"), F.col(right_on).alias("_on"), *[t.alias(f"_t{i}") for i, t in enumerate(tie_break)],
+                          *[F.col(v).alias(f"_v_{v}") for v in values])
+    pairs = left.join(hist, (left[by] == hist["_k"]) & (hist["_on"] <= left[left_on]), "left")
+    newest = Window.partitionBy(row_id).orderBy(*[F.col(c).desc_nulls_last() for c in ("_on", *[f"_t{i}" for i in range(len(tie_break))])])
+    ranked = pairs.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1")
+    return ranked.select(*left.columns, *[F.col(f"_v_{v}").alias(v) for v in values])
+
+
 def test_asof_join_same_day_counts(spark):
     costs = spark.createDataFrame([(1, D(2023, 1, 5), 10), (1, D(2023, 1, 10), 12)], "k int, d date, v int")
     sales = spark.createDataFrame([(i, 1, D(2023, 1, day)) for i, day in enumerate([4, 5, 9, 10])] + [(9, 2, None)],

@@ -70,32 +70,6 @@ def asof_join(left: DataFrame, history: DataFrame, by: str | Sequence[str], left
     return joined.drop(*[f"_k{i}" for i in range(len(by))], "_valid_from", "_valid_to", "_key_hash")
 
 
-def asof_join_ranked(left: DataFrame, history: DataFrame, by: str | Sequence[str],
-                     left_on: str, right_on: str, values: Sequence[str], row_id: str,
-                     tie_break: Sequence[Column] | None = None) -> DataFrame:
-    """The same lookup as :func:`asof_join`, written as a ranked theta join.
-
-    Each left row is paired with every earlier history row of its key and
-    the newest pair kept.  It fans out by the history length, so it serves
-    as an independent formulation for checking, not for large inputs.
-    ``row_id`` must identify left rows uniquely.
-    """
-    by = _as_list(by)
-    tie = list(tie_break) if tie_break is not None else [F.col(v) for v in values]
-    hist = history.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)],
-                          F.col(right_on).alias("_on"),
-                          *[t.alias(f"_t{i}") for i, t in enumerate(tie)],
-                          *[F.col(v).alias(f"_v_{v}") for v in values])
-    cond = [left[k] == hist[f"_k{i}"] for i, k in enumerate(by)]
-    cond.append(hist["_on"] <= left[left_on])
-    pairs = left.join(hist, on=cond, how="left")
-    order = [F.col("_on").desc_nulls_last()] + [F.col(f"_t{i}").desc_nulls_last() for i in range(len(tie))]
-    w = Window.partitionBy(row_id).orderBy(*order)
-    ranked = pairs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    out = ranked.select(*left.columns, *[F.col(f"_v_{v}").alias(v) for v in values])
-    return out
-
-
 def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                 null_is_orphan: bool = False) -> DataFrame:
     """Child key values that no parent row carries, with their row counts.

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import coverage, models, pricing, publish, quality, reports, silver
+from tidewater.plans import baskets, coverage, customers, late_sales, models, portfolio, pricing, publish, quality, reports, silver
 from tidewater.plans.warehouse import Warehouse
-from tidewater.session import warehouse_root
+from tidewater.session import shared_folder, warehouse_root
 from tidewater.sources.store import TableStore
-from tidewater.streaming import sales_streams
+from tidewater.streaming import sales_streams, visits
 from tidewater.streaming.merge import SalesMergeTable
 
 
@@ -424,6 +424,44 @@ def profit_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.profit_change_drivers(_wh(spark, source_dir).transaction_profit)
 
 
+def cost_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.cost_level_shifts(_wh(spark, source_dir).cost_history)
+
+
+def portfolio_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export three gold tables as CSV files, and review the products from those files alone."""
+    tables = _wh(spark, source_dir).gold_tables()
+    read = portfolio.through_csv({n: tables[n] for n in ("fact_sales", "fact_costs", "dim_exchange_rate")}, shared_folder(spark))
+    return portfolio.portfolio_review(*read.values())
+
+
+# ---------------------------------------------------------------- customers
+
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_identities(_wh(spark, source_dir).crm_customers)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_segments(_wh(spark, source_dir).fact_sales)
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_retention(_wh(spark, source_dir).fact_sales)
+
+
+def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish one sketch of buyers per day, and count active customers of any period from those."""
+    return customers.publish_active_customers(_store(spark), _wh(spark, source_dir).fact_sales)
+
+
+def product_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_bundles(_wh(spark, source_dir).fact_sales)
+
+
+def late_sales_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_sales.late_sales_estimate(_wh(spark, source_dir).sales_raw)
+
+
 # --------------------------------------------------------------------- gaps
 
 def dim_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -477,3 +515,9 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = sales_streams.read_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_raw.parquet")
     sales_streams.stream_daily_revenue(table, stream, root + "/checkpoint")
     return sales_streams.daily_revenue_view(table)
+
+
+def user_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the new event files into the stored events, and group all of those into visits."""
+    root = _state_root(spark, "streams/user_visits", source_dir)
+    return visits.user_visits(visits.store_events(spark, f"{source_dir.rstrip('/')}/events.parquet", root))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.change_points import level_runs
 from tidewater.operators.joins import asof_join
 from tidewater.plans.reports import PERIOD_END
 
@@ -58,3 +61,25 @@ def profit_change_drivers(txn: DataFrame, first_year: int = 2023) -> DataFrame:
         effect(r1 - growth * r0).alias("price_effect"),
         effect((growth * d0 - d1) * rate).alias("usd_cost_effect"),
         effect(d1 * rate - c1).alias("rate_effect"))
+
+
+def cost_level_shifts(costs: DataFrame, penalty: float = 0.02) -> DataFrame:
+    """When each product's dollar cost moved to a lasting new level, and by how much.
+
+    The logarithms of a product's costs, one per date, are cut into runs around their means; a
+    run costs ``penalty``, so that ordinary variation makes none.  ``costs`` holds product_id,
+    start_date and usd_price; of several prices on a date the greatest counts.
+    """
+    daily = costs.where("start_date is not null and usd_price > 0").groupBy("product_id", "start_date").agg(
+        F.ln(F.max("usd_price").cast("double")).alias("level"))
+
+    def shifts(history: pd.DataFrame) -> pd.DataFrame:
+        history = history.sort_values("start_date")
+        starts = level_runs(history["level"].to_numpy(), penalty)
+        means = np.array([part.mean() for part in np.split(history["level"].to_numpy(), starts[1:])])
+        levels = np.exp(means)
+        return pd.DataFrame({"product_id": history["product_id"].iloc[0], "shift_date": history["start_date"].to_numpy()[starts[1:]],
+                             "old_level": levels[:-1], "new_level": levels[1:], "change": np.expm1(np.diff(means))})
+
+    return daily.groupBy("product_id").applyInPandas(
+        shifts, "product_id bigint, shift_date date, old_level double, new_level double, change double")

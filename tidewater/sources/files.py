@@ -43,13 +43,13 @@ def read_csv_raw(spark: SparkSession, path: str, columns: Sequence[str], skip_bl
     return checked.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV folder that :func:`write_csv` made back into columns of the given types.
 
     An empty field is NULL and a quoted empty field an empty text.  A value that doesn't fit
     its column stops the load with an error.
     """
-    columns = T.StructType.fromDDL(schema)
+    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     raw = read_csv_raw(spark, path, columns.fieldNames())
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in columns])
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,30 +45,28 @@ class TableStore:
         rows.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/_manifests/run={run_id}")
 
-    def publish(self, layer: str, tables: dict[str, DataFrame],
-                partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    def publish(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write every table of ``tables`` and then the manifest of the run.
 
         Returns the tables read back from their written files, which also cuts
         their lineage.  If any write fails no manifest is written and readers
         keep seeing the previous version.
         """
-        run_id = new_run_id()
-        partition_by = partition_by or {}
-        written: dict[str, DataFrame] = {}
-        entries = []
-        for name, df in tables.items():
-            path = self.table_path(layer, name, run_id)
-            writer = df.write.mode("errorifexists")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
-            back = self.spark.read.parquet(path)
-            written[name] = back
-            entries.append((layer, name, path, back.count()))
-        self.write_manifest(run_id, entries)
+        run = StoreRun(self)
+        written = {name: run.write(layer, name, df) for name, df in tables.items()}
+        run.publish()
         return written
 
+    def tables(self) -> set[tuple[str, str]]:
+        """The (layer, table) pairs that have been published."""
+        try:
+            entries = self.spark.read.schema("layer string, table_name string").json(f"{self.root}/_manifests")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return set()
+        return {tuple(r) for r in entries.select("layer", "table_name").distinct().collect()}
+
     def manifest(self, layer: str) -> DataFrame:
         """The newest manifest entry of every table of a layer."""
         entries = self.spark.read.schema(
@@ -83,3 +82,22 @@ class TableStore:
         if not rows:
             raise KeyError(f"no published table {layer}.{name} under {self.root}")
         return self.spark.read.parquet(rows[0]["path"])
+
+
+class StoreRun:
+    """Tables of any layers that are written one after the other and become visible together."""
+
+    def __init__(self, store: TableStore):
+        self.store, self.run_id = store, new_run_id()
+        self.entries: list[tuple[str, str, str, int]] = []
+
+    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Write a table, unseen by readers, and return it as read back from its files."""
+        path = self.store.table_path(layer, name, self.run_id)
+        df.write.mode("errorifexists").parquet(path)
+        back = self.store.spark.read.parquet(path)
+        self.entries.append((layer, name, path, back.count()))
+        return back
+
+    def publish(self) -> None:
+        self.store.write_manifest(self.run_id, self.entries)
