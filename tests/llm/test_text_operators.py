@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (decontamination, embedding_bag, exact_duplicates, languages, near_duplicates, personal_data, pieces, quality,
                            secrets, toxicity, url_rules)
-from tidewater.llm.components import connected_components
+from tidewater.operators.components import connected_components
 from tidewater.llm.fm_index import FMIndex
 from tidewater.llm.secret_formats import Automaton
 from tidewater.llm.sequence_tagger import SequenceTagger

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import join_hot
+from tidewater.operators.components import join_hot
 from tidewater.llm.parentheses import Parentheses
 from tidewater.session import shared_folder
 

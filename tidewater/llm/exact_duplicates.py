@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import join_hot
+from tidewater.operators.components import join_hot
 from tidewater.session import shared_folder
 
 #: positions for each row in the first pass

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import join_hot
+from tidewater.operators.components import join_hot
 from tidewater.session import shared_folder
 
 END = "\r\n"
