@@ -239,7 +239,7 @@ def test_tagger_learns_from_each_window_once(spark, monkeypatch):
     monkeypatch.setattr(SequenceTagger, "fit", lambda self, windows, labels: seen.append(windows))
     rows = ["write to copy@example.org or call +44 20 7946 0000"] * 200 + [f"host {i} is 10.0.0.{i}" for i in range(40)]
     personal_data.learn_tagger(spark.createDataFrame([(t,) for t in rows], "text string"), max_windows=41)
-    assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == 41
+    assert len(seen[0]) == len(np.unique(seen[0], axis=0)) == 2 * 41  # as they are, and disguised
 
 
 def test_tagger_reads_text_without_digits():
@@ -354,3 +354,35 @@ def test_long_training_texts_are_learned_from_within_the_bound(spark):
     model = embedding_bag.fit(frame, frame, "toxic", toxicity.RECIPE, max_features=20_000)
     got = by_id(embedding_bag.score(frame, model))
     assert sum((got[i].score >= 0.5) == bool(i % 2) for i, *_ in rows) >= 57
+
+
+def test_tagger_finds_disguised_data_it_has_not_seen(spark):
+    """All addresses and numbers are made up."""
+    rng = random.Random(11)
+
+    def made_up() -> tuple[str, int]:
+        kind = rng.randrange(4)
+        card = [rng.randrange(10) for _ in range(15)]
+        card.append(next(d for d in range(10) if personal_data.passes_luhn("".join(map(str, [*card, d])))))
+        return ("{}.{}@{}.example.org".format(rng.choice(WORDS), rng.choice(WORDS), rng.choice(WORDS)), ".".join(str(rng.randrange(256)) for _ in range(4)),
+                "".join(map(str, card)), f"+{rng.randrange(10, 99)} {rng.randrange(100, 999)} {rng.randrange(1000, 9999)} {rng.randrange(1000, 9999)}")[kind], kind
+
+    frame = spark.createDataFrame([(f"{sentence(rng, 12)} {made_up()[0]} {sentence(rng, 12)}",) for _ in range(1200)], "text string")
+    tagger = personal_data.learn_tagger(frame, max_windows=1500)
+    asked = [personal_data.disguised(text, personal_data.pattern_spans(text)) for text in
+             (f"{sentence(rng, 20)} {made_up()[0]} {sentence(rng, 20)}" for _ in range(150))]
+    found = personal_data.find_spans([text for text, _ in asked], tagger)
+    assert sum(set(want) <= set(all_) for (_, want), (_, all_) in zip(asked, found)) >= 120
+    plain = [sentence(rng, 60) + f" {rng.randrange(10**4)} " + sentence(rng, 9) for _ in range(100)]
+    assert sum(len(all_) for _, all_ in personal_data.find_spans(plain, tagger)) <= 2
+
+
+def test_added_spans_are_no_pieces_of_longer_numbers():
+    class Marker:
+        """Takes the digits 1 to 4 for a phone number."""
+        def decode(self, windows):
+            return np.where(np.isin(windows, [ord(c) for c in "1234 "]), 4, 0).astype(np.uint8)
+
+    for text in ("order 99123412341299998", "order 1234123412999", "order 9-123412341234", "order 123412341234 99"):
+        assert personal_data.find_spans([text], Marker())[0][1] == []
+    assert personal_data.find_spans(["order (1234 1234 12)"], Marker())[0][1] == [(7, 3, 19)]

@@ -1,5 +1,7 @@
 """Find personal data in texts: by exact patterns, and by a tagger that learned from spans.
 
+The patterns know the usual forms.  The tagger also learns from disguised copies of what they
+match, such as "jane (at) mail (dot) com", and so finds forms that no pattern lists.
 The tagger reads the whole text in overlapping windows.  Each character takes its label from
 the window in whose middle part it lies, so a span may run over any number of windows.
 """
@@ -8,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,13 @@ _TELLING, _TELLING_BYTES = re.compile(r"[0-9@]"), re.compile(rb"[0-9@]")
 #: characters in the middle part of a window, when decoding and when learning, and on either side of it
 CORE, LEARNED, MARGIN = 256, 64, 24
 
+#: how people write the signs of an address, a number's groups and a phone number's "+" to escape simple patterns
+_SPELLED = ((" (at) ", " (dot) "), (" [at] ", " [dot] "), (" at ", " dot "), ("(at)", "(dot)"), (" AT ", " DOT "), (" @ ", " . "))
+_DEFANGED, _GROUPED, _DIALLED = ("[.]", "(.)", " . ", "[dot]"), (".", "/", "_", " . "), ("00", "(00)", "tel. ")
+#: a number that goes on for longer than this beside a span is none of the kinds
+_EDGE = 64
+_SIGN = re.compile(r"(?i)[@()\[\]]|\b(at|dot)\b")
+
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -53,6 +63,58 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def disguise(found: str, kind: int, form: int) -> str:
+    """Personal data in a form that the patterns don't match; ``form`` chooses which."""
+    if kind == 0:
+        at, dot = _SPELLED[form % len(_SPELLED)]
+        return found.replace("@", at).replace(".", dot)
+    if kind == 1:
+        return found.replace(".", _DEFANGED[form % len(_DEFANGED)])
+    if kind == 2:
+        digits = _NOT_DIGIT.sub("", found)
+        return _GROUPED[form % len(_GROUPED)].join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    return _DIALLED[form % len(_DIALLED)] + found[1:]
+
+
+def disguised(text: str, base: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its pattern spans disguised, and where they are then."""
+    parts, spans, done, size = [], [], 0, 0
+    for start, kind, end in base:
+        if start < done:
+            continue
+        new = disguise(text[start:end], kind, crc32(text[start:end].encode()))
+        parts += [text[done:start], new]
+        size += start - done + len(new)
+        spans.append((size - len(new), kind, size))
+        done = end
+    return "".join([*parts, text[done:]]), spans
+
+
+def _plausible(found: str, kind: int) -> bool:
+    """Whether a span that the tagger labels has what its kind needs: numbers, or signs between several words."""
+    numbers = re.findall("[0-9]+", found)
+    digits = "".join(numbers)
+    if kind == 0:
+        return " " not in found.strip() or _SIGN.search(found) is not None
+    if kind == 1:
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    if kind == 2:
+        return 12 <= len(digits) <= 19 and passes_luhn(digits)
+    return 9 <= len(digits) <= 15
+
+
+def _whole(text: str, low: int, high: int) -> tuple[int, int] | None:
+    """Widen a span to whole numbers; None if it is a piece of a longer one."""
+    first, last = max(0, low - _EDGE), min(len(text), high + _EDGE)
+    while low > first and text[low - 1].isdigit() and text[low].isdigit():
+        low -= 1
+    while high < last and text[high].isdigit() and text[high - 1].isdigit():
+        high += 1
+    longer = re.search(r"[0-9][\x20.-]?$", text[max(0, low - 2):low]) and text[low].isdigit() \
+        or re.match(r"[\x20.-]?[0-9]", text[high:high + 2]) and text[high - 1].isdigit()
+    return None if longer else (low, high)
+
+
 def text_windows(text: str, core: int = CORE) -> np.ndarray:
     """The characters of a text's windows, one window a row; their middle parts follow one another."""
     padded = np.full(-(-max(1, len(text)) // core) * core + 2 * MARGIN, PAD, dtype=np.uint8)
@@ -71,11 +133,16 @@ def _add_spans(text: str, labels: np.ndarray, base: list[Span]) -> list[Span]:
         low, high = int(place[a]), int(place[b]) + 1
         part = text[low:high]
         low, high = low + len(part) - len(part.lstrip()), high - len(part) + len(part.rstrip())
+        if high - low < 7 or (whole := _whole(text, low, high)) is None:
+            continue
+        low, high = whole
         while at < len(base) and base[at][0] < high:
             reach = max(reach, base[at][2])
             at += 1
-        if high - low >= 7 and reach <= low:
-            added.append((low, int(label[a]) - 1, high))
+        kind = int(label[a]) - 1
+        if reach <= low and _plausible(text[low:high], kind):
+            added.append((low, kind, high))
+            reach = high
     return added
 
 
@@ -106,22 +173,34 @@ def find_spans(texts: list[str], tagger: SequenceTagger) -> list[tuple[list[Span
     return out
 
 
-def _labelled_windows(text: str) -> Iterator[tuple[int, bytes, bytes]]:
-    """Windows with the labels that the patterns give; those with a digit or "@" are kind 1, others kind 0."""
+def _windows_with_labels(text: str, spans: list[Span]) -> Iterator[tuple[bytes, bytes]]:
     windows = text_windows(text, LEARNED)
     labels = np.zeros(len(windows) * LEARNED + 2 * MARGIN, dtype=np.uint8)
-    for start, kind, end in pattern_spans(text):
+    for start, kind, end in spans:
         labels[start + MARGIN:end + MARGIN] = kind + 1
     for i, window in enumerate(windows if text else ()):
-        chars = window.tobytes()
-        yield int(_TELLING_BYTES.search(chars) is not None), chars, labels[i * LEARNED:i * LEARNED + len(window)].tobytes()
+        yield window.tobytes(), labels[i * LEARNED:i * LEARNED + len(window)].tobytes()
+
+
+def _labelled_windows(text: str) -> Iterator[tuple[int, bytes, bytes]]:
+    """Windows with the labels that the patterns give.
+
+    Those with a digit or "@" are kind 1 and others kind 0; those of disguised data are kind 2.
+    """
+    base = pattern_spans(text)
+    for chars, labels in _windows_with_labels(text, base):
+        yield int(_TELLING_BYTES.search(chars) is not None), chars, labels
+    if base:
+        for chars, labels in _windows_with_labels(*disguised(text, base)):
+            if any(labels):
+                yield 2, chars, labels
 
 
 def learn_tagger(docs: DataFrame, text_col: str = "text", max_rows: int = 30_000, max_windows: int = 4000) -> SequenceTagger:
     """Train the tagger on windows of a sample of ``max_rows`` rows, labelled by the patterns.
 
-    Up to ``max_windows`` windows have a digit or "@", and as many have neither, to learn what
-    ordinary text is.  A window counts once, however many copies of a text there are.  A sample
+    Up to ``max_windows`` windows have a digit or "@", as many have neither, to learn what
+    ordinary text is, and as many hold disguised data.  A window counts once, however many copies of a text there are.  A sample
     without any digit or "@" leaves the tagger untrained; it then labels nothing.
     """
     sample = bounded_sample(docs.select(F.col(f"`{text_col}`").cast("string")), max_rows)
