@@ -383,6 +383,6 @@ def test_added_spans_are_no_pieces_of_longer_numbers():
         def decode(self, windows):
             return np.where(np.isin(windows, [ord(c) for c in "1234 "]), 4, 0).astype(np.uint8)
 
-    for text in ("order 99123412341299998", "order 1234123412999", "order 9-123412341234", "order 123412341234 99"):
+    for text in ("order 99123412341299998", "order 12341234129999999", "order 9-123412341234", "order 123412341234 99"):
         assert personal_data.find_spans([text], Marker())[0][1] == []
     assert personal_data.find_spans(["order (1234 1234 12)"], Marker())[0][1] == [(7, 3, 19)]
