@@ -311,7 +311,8 @@ def test_long_runs_of_dots_take_linear_time():
 def test_passages_that_cuts_bring_together_go_too():
     windows = decontamination.build_windows([(1, "left right")])
     text = "left " * 1200 + "right " * 1200
-    assert [t.split() for t in decontamination.remove_spans(pa.array([text, None, "right left"]), windows)] == [[], [], ["right", "left"]]
+    first, second, third = decontamination.remove_spans(pa.array([text, None, "right left"]), windows).to_pylist()
+    assert (first.split(), second, third) == ([], None, "right left")
 
 
 def test_few_unique_texts_are_shuffled(spark):
@@ -384,5 +385,6 @@ def test_added_spans_are_no_pieces_of_longer_numbers():
             return np.where(np.isin(windows, [ord(c) for c in "1234 "]), 4, 0).astype(np.uint8)
 
     for text in ("order 99123412341299998", "order 12341234129999999", "order 9-123412341234", "order 123412341234 99"):
-        assert personal_data.find_spans([text], Marker())[0][1] == []
+        base, spans = personal_data.find_spans([text], Marker())[0]
+        assert spans == base
     assert personal_data.find_spans(["order (1234 1234 12)"], Marker())[0][1] == [(7, 3, 19)]

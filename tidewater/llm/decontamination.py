@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,21 +160,27 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     return map_texts(docs, id_col, text_col, "n_words long, n_hit long, items array<string>, spans array<string>", each)
 
 
-def remove_spans(texts: pa.Array, windows: Windows) -> list[str]:
-    """Cut the covered passages out of every text, again where a cut brings a new one together."""
-    out = texts.fill_null("").to_pylist()
-    changed = list(range(len(out)))
-    while changed:
+def remove_spans(texts: pa.Array, windows: Windows) -> pa.Array:
+    """Cut the covered passages out of every text, again where a cut brings a new one together.
+
+    Texts without such a passage, and NULL, are not copied.
+    """
+    cut: dict[int, str] = {}
+    rows, current = range(len(texts)), texts
+    while len(rows):
         again = []
-        for first, data, starts, hits in _shards(pa.array([out[i] for i in changed], pa.string()), windows):
+        for first, data, starts, hits in _shards(current, windows):
             for i, cuts in enumerate(hits.cuts):
                 if cuts:
                     raw, ends = data[starts[i]:starts[i + 1] - 1].tobytes(), [0, *(b for _, b in cuts)]
-                    kept = [raw[a:b] for a, b in zip(ends, [*(a for a, _ in cuts), len(raw)])]
-                    out[changed[first + i]] = b"".join(kept).decode()
-                    again.append(changed[first + i])
-        changed = again
-    return out
+                    cut[rows[first + i]] = b"".join(raw[a:b] for a, b in zip(ends, [*(a for a, _ in cuts), len(raw)])).decode()
+                    again.append(rows[first + i])
+        rows, current = again, pa.array([cut[i] for i in again], pa.string())
+    if not cut:
+        return texts
+    changed = np.zeros(len(texts), dtype=bool)
+    changed[list(cut)] = True
+    return pc.replace_with_mask(texts, pa.array(changed), pa.array([cut[i] for i in sorted(cut)], texts.type))
 
 
 def remove_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id: str = "item_id",
@@ -187,8 +194,6 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            old = batch.column(place)
-            new = [t if ok else None for ok, t in zip(old.is_valid().to_pylist(), remove_spans(old, shared.value))]
-            yield batch.set_column(place, batch.schema.field(place), pa.array(new, old.type))
+            yield batch.set_column(place, batch.schema.field(place), remove_spans(batch.column(place), shared.value))
 
     return docs.mapInArrow(run, docs.schema)
