@@ -376,6 +376,10 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.demand_forecast_from_sales(_wh(spark, source_dir).fact_sales)
 
 
+def seasonal_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.seasonal_demand_forecast(_wh(spark, source_dir).fact_sales)
+
+
 def forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
     fc = models.demand_forecast_from_sales(_wh(spark, source_dir).fact_sales)
     return models.demand_forecast_error(fc)
