@@ -57,23 +57,28 @@ class SequenceTagger:
         return both @ self.weights["out"] + self.weights["bias"], both, [kept_ahead, kept_back]
 
     def _outputs(self, chars: np.ndarray, way: int) -> np.ndarray:
-        """What ``_read`` outputs, without what only the gradient needs."""
+        """What ``_read`` outputs, without what only the gradient needs.
+
+        Each gate has a block of its own, so that a step reads and writes whole stretches of memory.
+        """
         u, n = self.units, chars.shape[1]
         half = np.repeat(np.float32([0.5, 1]), [3 * u, u])  # a sigmoid is a tanh of half the value
-        given, rec = (np.ascontiguousarray((self.weights[k][way] * half).T) for k in ("in", "rec"))
-        out = memory = np.zeros((u, n), dtype=np.float32)
-        outs = np.empty((len(chars), u, n), dtype=np.float32)
+        given, rec = (np.ascontiguousarray((self.weights[k][way] * half).reshape(-1, 4, u).swapaxes(0, 1)) for k in ("in", "rec"))
+        out = memory = np.zeros((n, u), dtype=np.float32)
+        outs = np.empty((len(chars), n, u), dtype=np.float32)
         for t, now in enumerate(chars):
-            gates = rec @ out
-            gates += np.take(given, now, axis=1, mode="clip")
+            gates = np.take(given, now, axis=1, mode="clip")
+            gates += out @ rec
             np.tanh(gates, out=gates)
-            opened = gates[:3 * u]
-            opened += 1
-            opened *= 0.5
-            memory = opened[u:2 * u] * memory
-            memory += opened[:u] * gates[3 * u:]
+            write, keep, show, new = gates
+            gates[:3] += 1
+            memory = keep * memory
+            write *= new
+            memory += write
+            memory *= 0.5
             out = np.tanh(memory, out=outs[t])
-            out *= opened[2 * u:]
+            show *= 0.5
+            out *= show
         return outs
 
     def decode(self, windows: np.ndarray) -> np.ndarray:
@@ -85,8 +90,8 @@ class SequenceTagger:
 
     def _decode(self, chars: np.ndarray) -> np.ndarray:
         weight, move = self.weights["out"].T, self.weights["move"]
-        scores = weight[:, :self.units] @ self._outputs(chars, 0)
-        scores += weight[:, self.units:] @ self._outputs(chars[::-1], 1)[::-1]
+        scores = weight[:, :self.units] @ self._outputs(chars, 0).swapaxes(1, 2)
+        scores += weight[:, self.units:] @ self._outputs(chars[::-1], 1)[::-1].swapaxes(1, 2)
         scores += self.weights["bias"][:, None]
         scores[0] += self.weights["first"][:, None]
         # Each labelled character changes two moves at most.  Where none can make up for them, "nothing" is best throughout.
