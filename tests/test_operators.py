@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import re
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import asof_join
 from tidewater.operators.keys import gap_free_id, running_total
 from tidewater.operators.profiling import equal_width_histogram, exact_quantiles
-from tidewater.operators.similarity import item_similarity
+from tidewater.operators.similarity import item_similarity, similar_items
 from tidewater.operators.timeseries import forward_fill, rolling_mean
 from tidewater.plans import gold, reports
 
@@ -123,6 +124,14 @@ def test_item_similarity_example(spark):
     assert [(r["product_a"], r["product_b"], r["shared"], r["cosine"]) for r in got] == [("A", "B", 1, 0.5)]
 
 
+def test_product_pairs_stay_in_the_task_that_makes_them(spark):
+    pairs = spark.createDataFrame([(u, i) for u in range(4) for i in range(u, 9)], "client_id int, product_id int")
+    found = similar_items(item_similarity(pairs, block_size=4), 2)
+    exchanges = re.findall(r"Exchange \w+\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    # nothing is dealt out by both products of a pair, nor all pairs by one of them before the best are taken
+    assert exchanges and not any("product_a" in e or "product_b" in e or "_a#" in e for e in exchanges), exchanges
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 12)), max_size=60), st.integers(1, 4))
 def test_blocked_similarity_equals_brute_force(spark, rows, block):

@@ -5,19 +5,25 @@ The cosine between two products over their buyers is
 a non-zero value, so pairs are generated from each customer's basket and
 counted, never from a product cross product.
 
-A customer who bought ``m`` products yields ``m * (m - 1) / 2`` pairs.  To
-keep one big basket from landing in one task, every basket is cut into
-blocks of at most ``block_size`` products and the pairs are generated per
-pair of blocks; each task then handles at most ``block_size ** 2`` pairs of
-one customer, and the counts are combined map-side before the shuffle.
+A customer who bought ``m`` products yields ``m * (m - 1) / 2`` pairs, far
+more than there are purchases, so pairs never leave the task that makes them.
+The products are dealt into blocks of about ``block_size``, and each pair of
+blocks is one task: it gets who bought the products of both, and counts
+their at most ``block_size ** 2`` pairs in memory.  Only the purchases are
+shuffled, once per block.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import top_k_per_group
+from tidewater.session import shared_folder
+
+_LISTED_USERS = 4096  # users in one list at most, about
 
 
 def interactions(sales: DataFrame, products: DataFrame, user: str = "client_id",
@@ -30,35 +36,39 @@ def interactions(sales: DataFrame, products: DataFrame, user: str = "client_id",
 
 
 def item_similarity(pairs: DataFrame, user: str = "client_id", item: str = "product_id",
-                    block_size: int = 64) -> DataFrame:
+                    block_size: int = 1280) -> DataFrame:
     """Cosine similarity of every item pair ``a < b`` sharing at least one user.
 
     ``pairs`` holds distinct (user, item) rows.  Returns ``product_a,
     product_b, shared, buyers_a, buyers_b, cosine``.
     """
-    ui = pairs.select(F.col(user).alias("_u"), F.col(item).alias("_i")).distinct()
-    degree = ui.groupBy("_u").agg(F.count(F.lit(1)).alias("_m"))
-    # blocks per basket so that every block holds about block_size items
-    blocked = ui.join(degree, "_u").select(
-        "_u", "_i",
-        F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(block_size))).cast("int").alias("_nb"))
-    blocked = blocked.withColumn("_b", F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int"))
-    # pair block (x, y) with x <= y; each item is replicated to the block pairs it belongs to
-    left = blocked.select("_u", F.col("_i").alias("_a"), F.col("_b").alias("_x"),
-                          F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)).alias("_y"))
-    right = blocked.select("_u", F.col("_i").alias("_bi"), F.col("_b").alias("_y"),
-                           F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_x"))
-    # across two blocks every unordered pair appears once; inside one block keep a < b
-    joined = left.join(right, ["_u", "_x", "_y"]).filter(
-        (F.col("_x") < F.col("_y")) | (F.col("_a") < F.col("_bi")))
-    shared = joined.groupBy(F.least("_a", "_bi").alias("product_a"),
-                            F.greatest("_a", "_bi").alias("product_b")).agg(
-        F.count(F.lit(1)).alias("shared"))
+    shared_folder(pairs.sparkSession)
+    ui = pairs.select(F.col(user).alias("_u"), F.col(item).alias("_i")).distinct().checkpoint()
     buyers = ui.groupBy("_i").agg(F.count(F.lit(1)).alias("_n"))
-    ba = buyers.select(F.col("_i").alias("product_a"), F.col("_n").alias("buyers_a"))
-    bb = buyers.select(F.col("_i").alias("product_b"), F.col("_n").alias("buyers_b"))
-    out = shared.join(ba, "product_a").join(bb, "product_b")
-    return out.select(
+    least_tasks = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(buyers.count() / block_size), math.ceil(math.sqrt(2 * least_tasks)))
+    # an item's users travel as lists; a long one is cut
+    part = F.pmod(F.xxhash64("_u"), F.ceil(F.col("_n") / F.lit(_LISTED_USERS)))
+    lists = ui.join(buyers, "_i").groupBy("_i", part.alias("_part")).agg(F.collect_list("_u").alias("_users"))
+    # the pair of blocks x <= y is task number y * (y + 1) / 2 + x; a block goes to its pairs with every other
+    placed = lists.select("_i", "_users", F.pmod(F.xxhash64("_i"), F.lit(blocks)).cast("int").alias("_b"),
+                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other"))
+    x, y = F.least("_b", "_other"), F.greatest("_b", "_other")
+    dealt = placed.select((y * (y + 1) / 2 + x).cast("int").alias("_task"), (F.col("_b") == x).alias("_in_x"),
+                          (F.col("_b") == y).alias("_in_y"), "_i", "_users").repartitionById(blocks * (blocks + 1) // 2, "_task")
+    baskets = dealt.select("_task", "_in_x", "_in_y", "_i", F.explode("_users").alias("_u")).groupBy("_task", "_u").agg(
+        F.collect_list(F.when(F.col("_in_x"), F.col("_i"))).alias("_xs"),
+        F.collect_list(F.when(F.col("_in_y"), F.col("_i"))).alias("_ys"),
+        F.bool_and(F.col("_in_x") & F.col("_in_y")).alias("_same"))
+    # across two blocks every unordered pair appears once; inside one block keep a < b
+    both = baskets.select("_task", "_same", "_ys", F.explode("_xs").alias("_a")).select(
+        "_task", "_same", "_a", F.explode("_ys").alias("_b")).filter(~F.col("_same") | (F.col("_a") < F.col("_b")))
+    shared = both.groupBy("_task", "_a", "_b").agg(F.count(F.lit(1)).alias("shared")).select(
+        F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"), "shared")
+    # one row per item: sent to every task, so that the pairs stay where they are
+    ba = F.broadcast(buyers.select(F.col("_i").alias("product_a"), F.col("_n").alias("buyers_a")))
+    bb = F.broadcast(buyers.select(F.col("_i").alias("product_b"), F.col("_n").alias("buyers_b")))
+    return shared.join(ba, "product_a").join(bb, "product_b").select(
         "product_a", "product_b", "shared", "buyers_a", "buyers_b",
         (F.col("shared") / F.sqrt(F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("cosine"))
 
