@@ -132,6 +132,13 @@ def test_product_pairs_stay_in_the_task_that_makes_them(spark):
     assert exchanges and not any("product_a" in e or "product_b" in e or "_a#" in e for e in exchanges), exchanges
 
 
+def test_similar_items_read_the_pairs_once(spark):
+    pairs = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.9), (2, 3, 0.5)], "product_a int, product_b int, cosine double")
+    best = similar_items(pairs, 1)
+    assert best._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+    assert {(r["anchor_id"], r["product_id"]) for r in best.collect()} == {(1, 3), (2, 1), (3, 1)}
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 12)), max_size=60), st.integers(1, 4))
 def test_blocked_similarity_equals_brute_force(spark, rows, block):

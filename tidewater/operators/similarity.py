@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import top_k_per_group
@@ -79,9 +79,10 @@ def similar_items(similarity: DataFrame, k: int = 5) -> DataFrame:
     Ordered by cosine descending then item id ascending; both directions of
     each pair are considered.  Returns ``anchor_id, rank, product_id, cosine``.
     """
-    both = similarity.select(F.col("product_a").alias("anchor_id"), F.col("product_b").alias("product_id"),
-                             "cosine").unionByName(
-        similarity.select(F.col("product_b").alias("anchor_id"), F.col("product_a").alias("product_id"),
-                          "cosine"))
+    def way(anchor: str, other: str) -> Column:
+        return F.struct(F.col(anchor).alias("anchor_id"), F.col(other).alias("product_id"), "cosine")
+
+    # both directions from one pass over the pairs
+    both = similarity.select(F.inline(F.array(way("product_a", "product_b"), way("product_b", "product_a"))))
     both = both.filter((F.col("cosine") > 0) & (F.col("anchor_id") != F.col("product_id")))
     return top_k_per_group(both, ["anchor_id"], [F.col("cosine").desc(), F.col("product_id").asc()], k)
