@@ -114,3 +114,8 @@ def test_approximate_quantiles_have_small_rank_error(spark, sf_small):
         distance = 0 if below <= target <= at_most else min(abs(below - target), abs(at_most - target))
         assert distance <= 0.01 * n + 1, (p, value)
         assert not math.isnan(value)
+
+
+def test_recommendations_clean_the_sales_once(spark, sf_tiny):
+    # who bought what is stored, and read from there for the similarity and for what each customer has
+    assert not [f for f in jobs.customer_recommendations(spark, sf_tiny).inputFiles() if "sales_raw" in f]
