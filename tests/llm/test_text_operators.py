@@ -388,3 +388,19 @@ def test_added_spans_are_no_pieces_of_longer_numbers():
         base, spans = personal_data.find_spans([text], Marker())[0]
         assert spans == base
     assert personal_data.find_spans(["order (1234 1234 12)"], Marker())[0][1] == [(7, 3, 19)]
+
+
+def test_hashing_many_words_takes_bounded_memory():
+    import tracemalloc
+
+    from tidewater.llm.text_arrays import span_hashes
+
+    word = np.frombuffer(b"harbour ", dtype=np.uint8)
+    data = np.tile(word, 1 << 19)  # 4 MB
+    starts = np.arange(0, len(data), len(word))
+    tracemalloc.start()
+    hashes = span_hashes(data, starts, starts + 7)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(hashes)) == 1 and hashes[0] == span_hashes(word, np.array([0]), np.array([7]))[0]
+    assert peak < 150e6
