@@ -18,7 +18,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans.silver import sales_quarantine, silver_sales
+from tidewater.plans.bronze import non_empty_sales
+from tidewater.plans.silver import latest_lines, sales_quarantine, silver_sales, typed_sales
 from tidewater.streaming import (
     SalesMergeTable,
     daily_revenue_table,
@@ -96,6 +97,13 @@ def test_upsert_in_daily_batches_equals_silver(spark):
     assert gold.columns == ["id", "client_id", "product_id", "sale_date", "quantity", "total_amount"]
 
 
+def test_lines_dealt_by_bucket_are_merged_without_another_shuffle(spark):
+    typed = typed_sales(non_empty_sales(lines_df(spark))).withColumn("bucket", F.floor(F.col("id") / 2))
+    merged = latest_lines(typed.repartition("bucket"), ("bucket",))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows_of(merged, SILVER_COLS) == expected_silver(spark)
+
+
 def test_upsert_resumes_after_a_stop_and_ignores_a_replay(spark):
     table = SalesMergeTable(spark, fresh_root(), ids_per_bucket=2)
     early = lines_df(spark).filter(F.col("ingested_at") < F.lit(at(40)))

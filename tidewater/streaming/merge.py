@@ -17,7 +17,6 @@ table unchanged.  Abandoned tries can be expired by retention.
 
 Layout under ``root``::
 
-    staging/v=<version>/a=<attempt>/               the batch, one line per id
     data/v=<version>/a=<attempt>/bucket=<b>/       every row of bucket b as of version
     quarantine/v=<version>/a=<attempt>/            the batch's unusable lines and why
     <side output>/v=<version>/a=<attempt>/         per-batch results derived from the change
@@ -47,7 +46,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.plans.bronze import non_empty_sales
+from tidewater.plans.bronze import SALES_TEXT_COLUMNS, non_empty_sales
 from tidewater.plans.silver import TYPED_SALES_COLUMNS, latest_lines, sales_quarantine, typed_sales
 from tidewater.sources.store import new_run_id
 
@@ -300,31 +299,25 @@ class SalesMergeTable:
         quarantine_path = self._path(QUARANTINE, version, attempt)
         sales_quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
 
-        staged_path = self._path("staging", version, attempt)
-        (latest_lines(typed_sales(lines)).withColumn("bucket", self._bucket())
-         .write.mode("errorifexists").parquet(staged_path))
-        batch = spark.read.parquet(staged_path)
-        # the latest line of an id wins it, so the staged lines and the quarantined
-        # ones (no usable id) together carry the batch's latest ingested_at
-        seen = batch.select("bucket", "ingested_at").unionByName(
-            spark.read.parquet(quarantine_path).select(F.lit(None).cast("bigint").alias("bucket"), "ingested_at"))
-        summary = seen.agg(F.array_sort(F.collect_set("bucket")).alias("touched"),
-                           F.max("ingested_at").alias("mark"), F.count("bucket").alias("ids")).first()
-        touched = list(summary["touched"])
-        current = state.sources()
+        typed = typed_sales(lines).where("id is not null").withColumn("bucket", self._bucket())
+        merged_ids = {r["bucket"]: r["count"] for r in typed.select("bucket", "id").distinct().groupBy("bucket").count().collect()}
+        mark = lines.agg(F.max("ingested_at")).first()[0]
+        touched, current = sorted(merged_ids), state.sources()
         before = self._read_buckets({b: current[b] for b in touched if b in current})
 
-        merged = latest_lines(before.drop("bucket").unionByName(batch.drop("bucket")))
-        # a bucket has at most one row per id of its range, so one task can write it as one file
-        (merged.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("errorifexists")
-         .partitionBy("bucket").parquet(self._path("data", version, attempt)))
+        # the lines are shuffled once, by bucket: one task merges a bucket and writes it as one file
+        kept = ["bucket", "id", "ingested_at", *[f"raw_{c}" for c in SALES_TEXT_COLUMNS]]
+        dealt = before.select(*kept).unionByName(typed.select(*kept)).repartition("bucket")
+        latest_lines(dealt, ("bucket",)).write.mode("errorifexists").partitionBy("bucket").parquet(
+            self._path("data", version, attempt))
         after = self._read_buckets({b: (version, attempt) for b in touched})
+        batch = latest_lines(typed)
 
         for name, build in (side_outputs or {}).items():
             build(before, after, batch).write.mode("errorifexists").parquet(self._path(name, version, attempt))
 
         outputs = [QUARANTINE, *(side_outputs or {})]
-        commit = (version, attempt, touched, summary["mark"], summary["ids"], outputs)
+        commit = (version, attempt, touched, mark, sum(merged_ids.values()), outputs)
         spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             self._commit_path(version, attempt))
         after_commit = state.with_commit(dict(zip(COMMIT_SCHEMA.names, commit)))
