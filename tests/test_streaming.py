@@ -30,6 +30,7 @@ from tidewater.streaming import (
     stream_daily_revenue,
     stream_into_table,
 )
+from tidewater.streaming.merge import daily_revenue_changes
 from tidewater.streaming.sales_streams import RAW_SALES_SCHEMA
 
 T0 = dt.datetime(2023, 1, 1, 8, 0, 0)
@@ -104,6 +105,13 @@ def test_lines_dealt_by_bucket_are_merged_without_another_shuffle(spark):
     assert rows_of(merged, SILVER_COLS) == expected_silver(spark)
 
 
+def test_daily_changes_need_no_join(spark):
+    rows = silver_sales(lines_df(spark))
+    changes = daily_revenue_changes(rows, rows, rows)
+    assert "Join" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert all(r["sales"] == r["revenue"] == r["priced"] == 0 for r in changes.collect())
+
+
 def test_upsert_resumes_after_a_stop_and_ignores_a_replay(spark):
     table = SalesMergeTable(spark, fresh_root(), ids_per_bucket=2)
     early = lines_df(spark).filter(F.col("ingested_at") < F.lit(at(40)))

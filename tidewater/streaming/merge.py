@@ -329,16 +329,14 @@ class SalesMergeTable:
 def daily_revenue_changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
     """Per sale date, the change a batch makes to sale count and revenue.
 
-    For the ids of the batch, the stored rows count negatively and the
-    merged rows positively, so a correction moves its sale from the old
-    values (and date) to the new ones and an unchanged copy adds nothing.
+    The stored rows of the touched buckets count negatively and the merged rows
+    positively, so a correction moves its sale from the old values (and date) to
+    the new ones, and a sale that the batch doesn't change adds nothing.
     ``priced`` counts sales with a total, so a date whose totals are all
     NULL has NULL revenue.
     """
-    ids = batch.select("id")
-
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.join(ids, "id", "left_semi").filter(F.col("sale_date").isNotNull()).select(
+        return rows.filter(F.col("sale_date").isNotNull()).select(
             "sale_date",
             F.lit(sign).cast("bigint").alias("sales"),
             (F.coalesce(F.col("total"), F.lit(0)) * F.lit(sign)).cast("decimal(20,2)").alias("revenue"),
