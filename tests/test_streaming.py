@@ -112,6 +112,14 @@ def test_daily_changes_need_no_join(spark):
     assert all(r["sales"] == r["revenue"] == r["priced"] == 0 for r in changes.collect())
 
 
+def test_a_merge_stores_its_lines_once(spark):
+    root = fresh_root()
+    SalesMergeTable(spark, root).merge(lines_df(spark), 0)
+    folders = [f"{root}/{name}" for name in os.listdir(root) if name not in ("quarantine", "_commits")]
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(*folders)
+    assert stored.count() == len(expected_silver(spark))
+
+
 def test_upsert_resumes_after_a_stop_and_ignores_a_replay(spark):
     table = SalesMergeTable(spark, fresh_root(), ids_per_bucket=2)
     early = lines_df(spark).filter(F.col("ingested_at") < F.lit(at(40)))
