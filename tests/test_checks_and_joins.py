@@ -26,6 +26,7 @@ from tidewater.operators.forecast import time_split
 from tidewater.operators.joins import enrich, join_daily_rate, lookup_normalized, star_join
 from tidewater.operators.keys import distinct_on
 from tidewater.sources.files import flatten_history
+from tidewater.plans.quality import validate_bronze
 
 D = dt.date
 
@@ -122,3 +123,15 @@ def test_distinct_on_time_split_and_flatten(spark):
         "pid int, hist array<struct<start_date:string, usd_price:double>>")
     flat = sorted(tuple(r) for r in flatten_history(nested, "hist", ["pid"]).collect())
     assert flat == [(1, "01/02/2023", 1.5), (1, "3/6/2023", 2.0)]
+
+
+def test_bronze_checks_count_every_key_value_once(spark):
+    """Counting the values a second time, per key that they belong to, took over twice the memory."""
+    sales = spark.createDataFrame([("1", "7", "5"), (" 1", "8", "5"), ("", "7", None)], "id string, id_client string, id_product string")
+    customers, products = (spark.createDataFrame(rows, "code string") for rows in ([("7",), (None,)], [("5",), ("5",)]))
+    checked = validate_bronze({"sales_raw": sales, "customers_raw": customers, "products_raw": products})
+    assert {(r["table_name"], r["check"]): r["violations"] for r in checked.collect()} == {
+        ("sales_raw", "null_id"): 1, ("sales_raw", "duplicate_id"): 1, ("sales_raw", "orphan_client"): 1,
+        ("sales_raw", "orphan_product"): 0, ("customers_raw", "null_code"): 1, ("customers_raw", "duplicate_code"): 0,
+        ("products_raw", "null_code"): 0, ("products_raw", "duplicate_code"): 1}
+    assert checked._jdf.queryExecution().sparkPlan().toString().count("keys=[key#") == 2  # partial and final
