@@ -14,11 +14,13 @@ from tidewater.functions import (
     location_reference_city,
     location_state,
     normalize_location,
+    pack_texts,
     parse_day_first,
     parse_mixed_date,
     parse_money,
     profit_class,
     repair_email,
+    unpack_texts,
 )
 from tidewater.plans import silver
 
@@ -44,6 +46,26 @@ def test_money(spark):
     assert got == [Decimal("1200.50"), Decimal("1234.56"), Decimal("69.17"), None, None]
 
 
+def test_packed_texts_keep_values_and_order(spark):
+    texts = [None, "", "\x00", "\x00\x01", "\x01", "\x01\x00", "\x01\x01", "\x01\x02", "\x02", " ", "a", "a\x00", "ab", "é", "\uffff", "😀"]
+    rows = [(a, b) for a in texts for b in texts]
+    df = spark.createDataFrame(rows, "a string, b string")
+    packed = df.select(pack_texts(["a", "b"]).alias("p"))
+    assert sorted(map(tuple, unpack_texts(packed, "p", ["a", "b"]).collect()), key=repr) == sorted(rows, key=repr)
+    by_values = [tuple(r) for r in df.orderBy("a", "b").collect()]
+    assert [tuple(r) for r in unpack_texts(packed.orderBy("p"), "p", ["a", "b"]).collect()] == by_values
+
+
+def test_a_sales_line_is_sorted_as_one_packed_field(spark):
+    """As six fields, the texts of a line took almost twice the memory."""
+    lines = spark.createDataFrame([("1", "2", "3", "4", "5.00", "2024-01-01", dt.datetime(2024, 1, 1))],
+                                  "id string, id_client string, id_product string, qtd string, total string, "
+                                  "sale_date string, ingested_at timestamp")
+    plan = silver.silver_sales(lines)._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert "line#" in aggregate and "raw_" not in aggregate
+
+
 def test_email_repair(spark):
     # made-up address for the test
     assert one_col(spark, ["Ana.Sá#Example.com", None], repair_email) == ["ana.sá@example.com", None]

@@ -30,9 +30,11 @@ from tidewater.functions.text import (
     location_reference_city,
     location_state,
     normalize_location,
+    pack_texts,
     parse_money,
     profit_class,
     repair_email,
+    unpack_texts,
 )
 
 __all__ = [
@@ -41,5 +43,6 @@ __all__ = [
     "safe_divide", "to_decimal", "to_int", "to_long",
     "DEFAULT_CATEGORY_RULES", "blank_to_null", "canonical_category", "category_key",
     "collapse_spaced_letters", "is_blank", "location_city", "location_reference_city",
-    "location_state", "normalize_location", "parse_money", "profit_class", "repair_email",
+    "location_state", "normalize_location", "pack_texts", "parse_money", "profit_class",
+    "repair_email", "unpack_texts",
 ]
