@@ -26,7 +26,7 @@ from tidewater.operators.forecast import time_split
 from tidewater.operators.joins import enrich, join_daily_rate, lookup_normalized, star_join
 from tidewater.operators.keys import distinct_on
 from tidewater.sources.files import flatten_history
-from tidewater.plans.quality import validate_bronze
+from tidewater.plans.quality import duplicate_sales_rows, validate_bronze
 
 D = dt.date
 
@@ -135,3 +135,13 @@ def test_bronze_checks_count_every_key_value_once(spark):
         ("sales_raw", "orphan_product"): 0, ("customers_raw", "null_code"): 1, ("customers_raw", "duplicate_code"): 0,
         ("products_raw", "null_code"): 0, ("products_raw", "duplicate_code"): 1}
     assert checked._jdf.queryExecution().sparkPlan().toString().count("keys=[key#") == 2  # partial and final
+
+
+def test_duplicate_sales_rows_compare_packed_lines(spark):
+    at = dt.datetime(2024, 1, 1)
+    line, other = ("1", None, "", "4", "5", " 2024-01-01", at), ("1", "", None, "4", "5", " 2024-01-01", at)
+    lines = spark.createDataFrame([line, other, line, line], "id string, id_client string, id_product string, qtd string, "
+                                                             "total string, sale_date string, ingested_at timestamp")
+    found = duplicate_sales_rows(lines)
+    assert [tuple(r) for r in found.collect()] == [(*line, 2)]
+    assert "keys=[ingested_at#" in found._jdf.queryExecution().sparkPlan().toString()  # and the packed line, no other field
