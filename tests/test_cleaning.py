@@ -104,6 +104,13 @@ SALES_SCHEMA = ("id string, id_client string, id_product string, qtd string, tot
                 "sale_date string, ingested_at timestamp")
 
 
+def test_sales_lines_are_not_sorted_before_they_are_shuffled(spark):
+    lines = spark.createDataFrame([], "id string, id_client string, id_product string, qtd string, total string, sale_date string, ingested_at timestamp")
+    plan = silver.silver_sales(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning")
+
+
 def test_silver_sales_latest_delivery_and_blank_lines(spark):
     t = dt.datetime
     rows = [
