@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
 
-from tidewater.plans import models, pricing
+from tidewater.plans import gold, models, pricing
 from tidewater.sources.files import read_csv_raw, read_csv_typed, read_json_records, write_csv
 
 D = dt.date
@@ -97,3 +98,32 @@ def test_typed_csv_reads_back_what_was_written(spark, tmp_path):
     assert back.dtypes == df.dtypes and sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         read_csv_typed(spark, str(tmp_path / "t"), "id bigint, day date, amount int, name int, at timestamp").collect()
+
+
+def test_compressed_csv_reads_back(spark, tmp_path):
+    rows = [("a,\n1", ""), (None, "ç")]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "t"), "gzip")
+    assert sorted(map(tuple, read_csv_raw(spark, str(tmp_path / "t"), ["a", "b"]).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_details_join_every_sale_once_by_product_and_once_by_customer(spark, capsys):
+    day = dt.date(2024, 1, 5)
+    sales = spark.createDataFrame(
+        [(1, 1, 7, day, 2, Decimal(90)), (2, 9, 7, None, 2, Decimal(90)), (3, None, 8, day, 1, Decimal(5)), (4, 1, 9, day, 1, Decimal(5)),
+         (5, 1, None, day, 1, Decimal(5)), (6, 1, 7, dt.date(2023, 1, 1), 1, Decimal(5))],
+        "id long, client_id long, product_id long, sale_date date, quantity int, total_amount decimal(10,2)")
+    costs = spark.createDataFrame([(7, dt.date(2024, 1, 1), Decimal(4)), (8, dt.date(2024, 1, 1), Decimal(1)), (7, None, Decimal(99))],
+                                  "product_id long, start_date date, usd_price decimal(10,2)")
+    rates = spark.createDataFrame([(day, Decimal(5))], "date date, usd_to_brl decimal(10,4)")
+    customers = spark.createDataFrame([(1, "Ana", "Rio", "RJ")], "id long, name string, reference_city string, state string")
+    products = spark.createDataFrame([(7, "b", "y"), (7, "a", None), (7, "a", "x"), (9, None, "z")], "id long, name string, category string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = gold.sales_with_details(sales, costs, rates, customers, products)
+        wide.explain("formatted")
+        got = {r.id: (r.client_name, r.product_name, r.category, r.usd_price, r.profit) for r in wide.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*quantity#", capsys.readouterr().out)) == 2
+    assert got == {1: ("Ana", "a", "x", 4, 50), 2: (None, "a", "x", None, None), 3: (None, None, None, 1, 0), 4: ("Ana", None, "z", None, None),
+                   5: ("Ana", None, None, None, None), 6: ("Ana", "a", "x", None, None)}
