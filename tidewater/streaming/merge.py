@@ -308,7 +308,7 @@ class SalesMergeTable:
         # the lines are shuffled once, by bucket: one task merges a bucket and writes it as one file
         kept = ["bucket", "id", "ingested_at", *[f"raw_{c}" for c in SALES_TEXT_COLUMNS]]
         dealt = before.select(*kept).unionByName(typed.select(*kept)).repartition("bucket")
-        latest_lines(dealt, ("bucket",)).write.mode("errorifexists").partitionBy("bucket").parquet(
+        latest_lines(dealt, ("bucket",)).write.mode("errorifexists").option("compression", "zstd").partitionBy("bucket").parquet(
             self._path("data", version, attempt))
         after = self._read_buckets({b: (version, attempt) for b in touched})
         batch = latest_lines(typed)
