@@ -111,6 +111,15 @@ def test_sales_lines_are_not_sorted_before_they_are_shuffled(spark):
     assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning")
 
 
+def test_large_sales_are_cleaned_in_many_small_tasks(spark):
+    """The session has 4 shuffle partitions; a task that sorted a quarter of a large table would need too much memory."""
+    lines = spark.range(0, 20_000, numPartitions=13).select(
+        (F.col("id") * 4096).cast("string").alias("id"), *[F.lit("1").alias(c) for c in ("id_client", "id_product", "qtd", "total")],
+        F.lit("2024-01-01").alias("sale_date"), F.lit(dt.datetime(2024, 1, 1)).alias("ingested_at"))
+    tasks = [r["count"] for r in silver.silver_sales(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20_000 and max(tasks) < 400
+
+
 def test_silver_sales_latest_delivery_and_blank_lines(spark):
     t = dt.datetime
     rows = [
